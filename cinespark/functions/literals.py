@@ -3,14 +3,16 @@
 The exports hold nested values as Python literals: single or double quoted
 strings, ``None``/``True``/``False`` and ``\\xNN`` escapes. JSON with single
 quotes is close enough that ``from_json`` can read them once the differences
-are rewritten. The cell is cut into string tokens and everything between them;
-only the non-string parts get the keyword rewrite and only strings get the
-escape rewrite, so a name such as ``'None of Us'`` stays intact.
+are rewritten. One regex pass copies every quoted string unchanged and tags each bare
+keyword between them, so a name such as ``'None of Us'`` stays intact; later
+passes rewrite the tagged keywords and the escapes. Everything is a linear
+regex pass inside the JVM; no Python and no per-token arrays.
 
 A cell is undecodable when it is NULL, blank, has an unterminated string,
 uses words that are JSON but not Python (``null``, ``true``, ``NaN``…), does
 not have the expected outer shape (``[...]`` for lists, ``{...}`` for dicts),
 or is rejected by the JSON reader (cut off, tuples, trailing commas).
+A cell that already holds the marker characters \\u0001/\\u0002 is rejected too.
 """
 
 from __future__ import annotations
@@ -19,46 +21,48 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A single-quoted string, a double-quoted string, a run of other text, or a stray quote.
-_TOKEN = r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
-# \xNN escapes not preceded by an escaped backslash.
-_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
-_JSON_ONLY_WORDS = r"\b(null|true|false|NaN|Infinity)\b"
+# A complete single- or double-quoted string. Possessive quantifiers keep the
+# Java regex engine from recursing once per character on long strings.
+_STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+_WORDS = "None|True|False|null|true|false|NaN|Infinity"
+# Runs of strings and punctuation are matched (and copied) so that words inside
+# strings are never touched; a bare word is wrapped in \u0001 … \u0002 markers
+# for the passes below. Outside strings a valid literal has letters only in
+# these words. The bounded repeat keeps regex recursion depth small.
+_RUN = rf"""(?:{_STRING}|[^'"A-Za-z]++){{1,64}}+"""
+_MARK_WORDS = rf"(?s)({_RUN})|\b({_WORDS})\b"
+_OPEN, _CLOSE = "\u0001", "\u0002"
+# \xNN escapes not preceded by an escaped backslash. Outside strings a
+# backslash is invalid either way, so the rewrite can run over the whole cell.
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 
 JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowSingleQuotes": "true"}
 
 
-def _is_string_token(t: Column) -> Column:
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    return (F.length(t) >= 2) & first.isin("'", '"') & (first == last)
-
-
-def _rewrite_token(t: Column) -> Column:
-    as_string = F.regexp_replace(t, _HEX_ESCAPE, r"$1\\u00$2")
-    words = F.regexp_replace(t, r"\bNone\b", "null")
-    words = F.regexp_replace(words, r"\bTrue\b", "true")
-    words = F.regexp_replace(words, r"\bFalse\b", "false")
-    return F.when(_is_string_token(t), as_string).otherwise(words)
-
-
-def _token_is_bad(t: Column) -> Column:
-    stray_quote = F.substring(t, 1, 1).isin("'", '"') & ~_is_string_token(t)
-    json_words = ~_is_string_token(t) & t.rlike(_JSON_ONLY_WORDS)
-    return stray_quote | json_words
+def _literal_replace(text: Column, search: str, replacement: str) -> Column:
+    return F.replace(text, F.lit(search), F.lit(replacement))
 
 
 def literal_as_json(cell: Column) -> Column:
-    """Python-literal text → JSON text; NULL when the text cannot be a literal."""
-    tokens = F.regexp_extract_all(cell, F.lit(_TOKEN), 0)
-    rewritten = F.array_join(F.transform(tokens, _rewrite_token), "")
-    bad = F.exists(tokens, _token_is_bad)
-    return F.when(~bad, rewritten)
+    """Python-literal text → JSON text; NULL when the text cannot be a literal.
+
+    One regex pass tags bare words; the rest are literal replacements. A tag
+    left after the Python words are rewritten is a JSON-only word, and becomes
+    a NUL character that the JSON reader rejects.
+    """
+    out = F.regexp_replace(cell, _MARK_WORDS, f"$1{_OPEN}$2{_CLOSE}")
+    out = _literal_replace(out, f"{_OPEN}{_CLOSE}", "")
+    out = _literal_replace(out, f"{_OPEN}None{_CLOSE}", "null")
+    out = _literal_replace(out, f"{_OPEN}True{_CLOSE}", "true")
+    out = _literal_replace(out, f"{_OPEN}False{_CLOSE}", "false")
+    out = _literal_replace(out, _OPEN, "\u0000")
+    out = F.when(F.instr(out, "\\x") > 0, F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(out)
+    no_markers = (F.instr(cell, _OPEN) == 0) & (F.instr(cell, _CLOSE) == 0)
+    return F.when(no_markers, out)
 
 
 def _shape(cell: Column, opening: str, closing: str) -> Column:
-    trimmed = F.regexp_replace(cell, r"^[ \t]+|\s+$", "")
-    return trimmed.startswith(opening) & trimmed.endswith(closing)
+    return cell.rlike("^[ \t]*" + "\\" + opening) & cell.rlike("\\" + closing + r"\s*$")
 
 
 def decode_list(cell: Column, element: T.StructType) -> Column:

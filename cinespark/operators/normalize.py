@@ -1,7 +1,7 @@
 """Normalisation of the raw exports into flat, typed tables.
 
 Each function maps one raw DataFrame to one normalised DataFrame with a single
-projection (plus an ``inline`` for the exploded credit tables), so the whole
+projection (plus an explode for the credit tables), so the whole
 job stays inside whole-stage code generation with no Python in the path.
 """
 
@@ -29,6 +29,18 @@ CREW_ELEMENT = _struct(("id", L), ("name", S), ("department", S), ("job", S))
 KEYWORD_ELEMENT = _struct(("id", I), ("name", S))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one task per executor core.
+
+    Small exports arrive as a single Parquet split; large ones already have
+    more splits than cores, and are returned unchanged (no extra shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def decoded_credits(credits: DataFrame) -> DataFrame:
     """credits with its cast and crew cells decoded (NULL when undecodable)."""
     return credits.select(
@@ -38,11 +50,19 @@ def decoded_credits(credits: DataFrame) -> DataFrame:
     )
 
 
+def _explode_elements(decoded: DataFrame) -> DataFrame:
+    """One row per element of column e. ``posexplode_outer`` plus a position
+    check keeps NULL/empty lists out without letting the optimizer add a
+    ``size(e) > 0`` filter that would decode every cell a second time."""
+    return (decoded.select("tmdbId", F.posexplode_outer("e").alias("_pos", "e"))
+            .where(F.col("_pos").isNotNull()))
+
+
 def normalize_cast(credits: DataFrame) -> DataFrame:
     """One row per element of each decodable cast list."""
-    d = credits.select(F.col("id").alias("tmdbId"),
+    d = spread(credits).select(F.col("id").alias("tmdbId"),
                        decode_list(F.col("cast"), CAST_ELEMENT).alias("e"))
-    return d.select("tmdbId", F.explode("e").alias("e")).select(
+    return _explode_elements(d).select(
         "tmdbId",
         F.col("e.cast_id").alias("cast_id"),
         F.col("e.character").alias("character"),
@@ -55,9 +75,9 @@ def normalize_cast(credits: DataFrame) -> DataFrame:
 
 def normalize_crew(credits: DataFrame) -> DataFrame:
     """One row per element of each decodable crew list."""
-    d = credits.select(F.col("id").alias("tmdbId"),
+    d = spread(credits).select(F.col("id").alias("tmdbId"),
                        decode_list(F.col("crew"), CREW_ELEMENT).alias("e"))
-    return d.select("tmdbId", F.explode("e").alias("e")).select(
+    return _explode_elements(d).select(
         "tmdbId",
         F.col("e.id").alias("crew_id"),
         F.col("e.name").alias("crew_name"),
@@ -68,9 +88,9 @@ def normalize_crew(credits: DataFrame) -> DataFrame:
 
 def normalize_keywords(movie_keywords: DataFrame) -> DataFrame:
     """One row per element of each decodable keyword list; repeats within a cell kept."""
-    d = movie_keywords.select(F.col("id").alias("tmdbId"),
+    d = spread(movie_keywords).select(F.col("id").alias("tmdbId"),
                               decode_list(F.col("keywords"), KEYWORD_ELEMENT).alias("e"))
-    return d.select("tmdbId", F.explode("e").alias("e")).select(
+    return _explode_elements(d).select(
         "tmdbId",
         F.col("e.id").alias("keyword_id"),
         F.col("e.name").alias("keyword_name"),
@@ -96,7 +116,7 @@ def normalize_metadata(movies_metadata: DataFrame) -> DataFrame:
     }
     for c in NAME_LIST_COLUMNS:
         replaced[c] = F.array_join(names_of_list(F.col(c)), ", ")
-    return movies_metadata.select(
+    return spread(movies_metadata).select(
         *[(replaced[c] if c in replaced else F.col(c)).alias(c) for c in NORMALIZED_METADATA_COLUMNS]
     )
 
