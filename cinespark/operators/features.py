@@ -119,3 +119,19 @@ def features_export(features: DataFrame) -> DataFrame:
     return features.select(
         *[render_list(c).alias(c) if c in LIST_COLUMNS else F.col(c) for c in FEATURE_COLUMNS]
     ).distinct()
+
+
+# Reference SQL (DuckDB); views are named after the raw tables.
+RATING_STATS_SQL = """
+SELECT movieId, AVG(rating) AS average_rating, COUNT(rating) AS rating_count
+FROM (SELECT movieId, rating FROM ratings UNION ALL SELECT movieId, rating FROM ratings_small)
+GROUP BY movieId
+"""
+
+RATING_STATS_BY_TMDB_SQL = r"""
+WITH stats AS (""" + RATING_STATS_SQL + r"""),
+l AS (SELECT movieId, TRY_CAST(regexp_extract(tmdbId, '^\s*([0-9]+)(\.[0-9]+)?\s*$', 1) AS BIGINT) AS tmdbId
+      FROM (SELECT * FROM links UNION ALL SELECT * FROM links_small))
+SELECT DISTINCT s.movieId, l.tmdbId, s.average_rating, s.rating_count
+FROM stats s LEFT JOIN l ON s.movieId = l.movieId
+"""

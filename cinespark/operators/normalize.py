@@ -149,3 +149,25 @@ def credits_decode_failures(credits: DataFrame, movie_keywords: DataFrame) -> Da
     return (failures(credits, "credits", "cast")
             .unionByName(failures(credits, "credits", "crew"))
             .unionByName(failures(movie_keywords, "movie_keywords", "keywords")))
+
+
+# Reference SQL (DuckDB) for the normalisations that need no nested-cell
+# decoding; views are named after the raw tables.
+_ID = r"TRY_CAST(regexp_extract({c}, '^\s*([0-9]+)(\.[0-9]+)?\s*$', 1) AS BIGINT)"
+
+
+def _ratings_sql(table: str) -> str:
+    d = "(DATE '1970-01-01' + CAST(floor(\"timestamp\" / 86400.0) AS INTEGER))"
+    return f"""
+SELECT userId, movieId, rating, d AS date, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(dayofweek(d) + 1 AS INTEGER) AS weekday
+FROM (SELECT *, {d} AS d FROM {table})
+"""
+
+
+NORMALIZE_LINKS_SQL = f"SELECT movieId, imdbId, {_ID.format(c='tmdbId')} AS tmdbId FROM links"
+NORMALIZE_LINKS_SMALL_SQL = f"SELECT movieId, imdbId, {_ID.format(c='tmdbId')} AS tmdbId FROM links_small"
+NORMALIZE_RATINGS_SQL = _ratings_sql("ratings")
+NORMALIZE_RATINGS_SMALL_SQL = _ratings_sql("ratings_small")
+METADATA_ID_QUARANTINE_SQL = f"SELECT * FROM movies_metadata WHERE {_ID.format(c='id')} IS NULL"

@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.functions.ids import is_id
+from cinespark.operators import analytics as A
 from cinespark.operators import catalog as C
 from cinespark.operators import features as FE
 from cinespark.operators import normalize as N
+from cinespark.operators import quality as QL
+from cinespark.operators import ratings as R
 from cinespark.operators import tfidf as TF
 from cinespark.plans.inputs import Inputs
-from cinespark.session import table_path
+from cinespark.session import source_tag, table_path
 from cinespark.sources import export_csv as X
 from cinespark.sources.raw import read_table
-from cinespark.sources.sinks import row_count_report, store, write_parquet
+from cinespark.sources.sinks import commit_next, read_current, row_count_report, store, write_parquet
 
 # Parameters of the parameterised lookups when run as whole-table jobs.
 DEFAULT_ACTOR = "Sawen Nyden"
@@ -207,3 +210,134 @@ def recommend_content(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
     inp = Inputs(spark, base_dir)
     return TF.recommend_content(inp.raw.content_requests, inp.documents, inp.request_vectors(),
                                 inp.postings, k)
+
+
+# --- summaries -------------------------------------------------------------------------------
+
+
+def genre_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.genre_rating_summary(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both)
+
+
+def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.genre_cooccurrence(read_table(spark, base_dir, "movies_metadata"))
+
+
+def language_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.language_summary(read_table(spark, base_dir, "movies_metadata"))
+
+
+def collection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.collection_summary(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both)
+
+
+def release_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.release_year_summary(read_table(spark, base_dir, "movies_metadata"))
+
+
+def actor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.actor_summary(Inputs(spark, base_dir).cast)
+
+
+def director_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.director_summary(inp.crew, inp.typed_links, inp.ratings_both)
+
+
+def crew_department_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.crew_department_summary(Inputs(spark, base_dir).crew)
+
+
+def keyword_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.keyword_popularity(Inputs(spark, base_dir).keywords)
+
+
+def person_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.person_directory(inp.cast, inp.crew)
+
+
+def top_movies_by_genre(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.top_movies_by_genre(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both, k)
+
+
+def popular_movies_by_year(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return A.popular_movies_by_year(read_table(spark, base_dir, "ratings"), k)
+
+
+def user_genre_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.user_genre_preferences(inp.raw.movies_metadata, inp.typed_links, inp.raw.ratings)
+
+
+def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.user_activity_summary(read_table(spark, base_dir, "ratings"))
+
+
+def movie_rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.movie_rating_histogram(read_table(spark, base_dir, "ratings"))
+
+
+def monthly_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.monthly_rating_activity(read_table(spark, base_dir, "ratings"))
+
+
+def weekday_rating_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.weekday_rating_profile(read_table(spark, base_dir, "ratings"))
+
+
+# --- validation ------------------------------------------------------------------------------
+
+def unlinked_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = Inputs(spark, base_dir).raw
+    found = QL.unlinked_ratings(raw.ratings, raw.ratings_small, raw.links, raw.links_small)
+    return store(spark, found, "validation/unlinked_ratings")
+
+
+def orphan_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = Inputs(spark, base_dir).raw
+    return store(spark, QL.orphan_links(raw.links, raw.movies_metadata), "validation/orphan_links")
+
+
+def shared_tmdb_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.shared_tmdb_links(read_table(spark, base_dir, "links"))
+
+
+def duplicate_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.duplicate_metadata(read_table(spark, base_dir, "movies_metadata"))
+
+
+def rating_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = Inputs(spark, base_dir).raw
+    report = QL.rating_quality_report(raw.ratings, raw.ratings_small, raw.links, raw.links_small)
+    return store(spark, report, "validation/rating_quality_report")
+
+
+# --- rating tables and sketches --------------------------------------------------------------
+
+def latest_user_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge both exports into the keyed latest-ratings table (a rerun changes nothing)."""
+    path = table_path(spark, f"latest_user_ratings/{source_tag(base_dir)}")
+    raw = Inputs(spark, base_dir).raw
+    batch = raw.ratings.select(*R.RATING_COLUMNS).unionByName(raw.ratings_small.select(*R.RATING_COLUMNS))
+    return commit_next(spark, path, R.merge_latest(read_current(spark, path), batch))
+
+
+def dedupe_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = Inputs(spark, base_dir).raw
+    return store(spark, R.dedupe_ratings(raw.ratings, raw.ratings_small), "ratings_deduplicated")
+
+
+def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.approx_distinct_raters(read_table(spark, base_dir, "ratings"))
+
+
+def approx_rating_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.approx_rating_median(read_table(spark, base_dir, "ratings"))
+
+
+def approx_top_rated_movies(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    return R.approx_top_rated(read_table(spark, base_dir, "ratings"), k)

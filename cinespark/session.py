@@ -58,6 +58,14 @@ def table_path(spark: SparkSession, name: str) -> str:
     return posixpath.join(output_root(spark), name)
 
 
+def source_tag(base_dir: str) -> str:
+    """A short stable tag of a source folder, so tables kept across runs (keyed
+    tables, stream sinks) never mix rows of different sources."""
+    import hashlib
+    name = posixpath.basename(base_dir.rstrip("/")) or "root"
+    return f"{name}-{hashlib.sha1(base_dir.encode()).hexdigest()[:8]}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set one under the output root only if unset."""
     sc = spark.sparkContext

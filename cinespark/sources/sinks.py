@@ -48,3 +48,45 @@ def row_count_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- keyed tables with committed versions ------------------------------------------------
+# A keyed table lives in <path>/version=<n>/. A merge writes the next version
+# in full and only then becomes visible (Spark writes _SUCCESS on job commit),
+# so a stop in the middle leaves the previous version as the current one.
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            try:
+                out.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    versions = committed_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path}/version={versions[-1]:08d}")
+
+
+def commit_next(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """Write df as the next version of the keyed table and return a read of it."""
+    versions = committed_versions(spark, path)
+    nxt = (versions[-1] + 1) if versions else 1
+    target = f"{path}/version={nxt:08d}"
+    write_parquet(df, target)
+    return spark.read.parquet(target)
