@@ -81,6 +81,32 @@ def keyword_lists(keywords: DataFrame) -> DataFrame:
     return _ordered_lists(keywords, ["keyword_id", "keyword_name"], [("keyword_name", "keyword_name")])
 
 
+def feature_base(metadata: DataFrame, cast: DataFrame, crew: DataFrame, keywords: DataFrame) -> DataFrame:
+    """The feature table without rating statistics: distinct metadata rows plus credit lists."""
+    meta = metadata.select(*FEATURE_METADATA_COLUMNS).distinct()
+    return (meta.join(cast_lists(cast), "tmdbId", "left")
+            .join(crew_lists(crew), "tmdbId", "left")
+            .join(keyword_lists(keywords), "tmdbId", "left"))
+
+
+def stat_pairs(typed_links: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per tmdbId, the set of (average_rating, rating_count) pairs of the movieIds linking to it."""
+    return (typed_links.where(F.col("tmdbId").isNotNull()).select("movieId", "tmdbId")
+            .join(stats.select("movieId", "average_rating", "rating_count"), "movieId")
+            .groupBy("tmdbId")
+            .agg(F.collect_set(F.struct("average_rating", "rating_count")).alias("_stats")))
+
+
+def attach_stats(base: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per statistics pair of the row's tmdbId; NULL statistics when there is none."""
+    exploded = base.join(pairs, "tmdbId", "left").select("*", F.explode_outer("_stats").alias("_s"))
+    return exploded.select(
+        *[F.col(c) for c in FEATURE_METADATA_COLUMNS + LIST_COLUMNS],
+        F.col("_s.average_rating").alias("average_rating"),
+        F.col("_s.rating_count").alias("rating_count"),
+    )
+
+
 def build_features(metadata: DataFrame, cast: DataFrame, crew: DataFrame, keywords: DataFrame,
                    typed_links: DataFrame, stats: DataFrame) -> DataFrame:
     """Merge normalised tables into the wide feature table.
@@ -90,22 +116,9 @@ def build_features(metadata: DataFrame, cast: DataFrame, crew: DataFrame, keywor
     Identical output rows collapse: duplicates can only come from metadata
     rows equal after projection or from equal statistics pairs, so both are
     made distinct before the joins instead of de-duplicating the wide result.
+    All joins are keyed on tmdbId, so the list aggregates' partitioning is reused.
     """
-    meta = metadata.select(*FEATURE_METADATA_COLUMNS).distinct()
-    stat_pairs = (typed_links.where(F.col("tmdbId").isNotNull()).select("movieId", "tmdbId")
-                  .join(stats, "movieId")
-                  .groupBy("tmdbId")
-                  .agg(F.collect_set(F.struct("average_rating", "rating_count")).alias("_stats")))
-    joined = (meta.join(cast_lists(cast), "tmdbId", "left")
-              .join(crew_lists(crew), "tmdbId", "left")
-              .join(keyword_lists(keywords), "tmdbId", "left")
-              .join(stat_pairs, "tmdbId", "left"))
-    exploded = joined.select("*", F.explode_outer("_stats").alias("_s"))
-    return exploded.select(
-        *[F.col(c) for c in FEATURE_METADATA_COLUMNS + LIST_COLUMNS],
-        F.col("_s.average_rating").alias("average_rating"),
-        F.col("_s.rating_count").alias("rating_count"),
-    )
+    return attach_stats(feature_base(metadata, cast, crew, keywords), stat_pairs(typed_links, stats))
 
 
 def render_list(c: str) -> F.Column:

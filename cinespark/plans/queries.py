@@ -341,3 +341,20 @@ def approx_rating_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_rated_movies(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     return R.approx_top_rated(read_table(spark, base_dir, "ratings"), k)
+
+
+# --- document similarity ---------------------------------------------------------------------
+
+def similar_movies(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For every document, the k most similar documents of other movies (exact cosine)."""
+    from cinespark.operators.similarity import similar_documents
+    inp = Inputs(spark, base_dir)
+    return similar_documents(inp.postings, inp.n_documents, k).select(
+        "tmdbId", "rank", "similar_tmdbId", "score")
+
+
+def approx_similar_movies(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Approximate near neighbours of every document (SimHash candidates, exact rescoring)."""
+    from cinespark.operators.similarity import approx_similar_documents
+    return approx_similar_documents(Inputs(spark, base_dir).postings, k).select(
+        "tmdbId", "rank", "similar_tmdbId", "score")
