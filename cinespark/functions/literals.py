@@ -57,10 +57,34 @@ def literal_as_json(cell: Column) -> Column:
     out = _literal_replace(out, f"{_OPEN}False{_CLOSE}", "false")
     out = _literal_replace(out, _OPEN, "\u0000")
     out = F.when(F.instr(out, "\\x") > 0, F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(out)
+    out = F.when(F.instr(out, "\\U") > 0, _long_escapes(out)).otherwise(out)
     no_markers = (F.instr(cell, _OPEN) == 0) & (F.instr(cell, _CLOSE) == 0)
     return F.when(no_markers, out)
 
 
+# Text up to the next \UXXXXXXXX escape (escaped backslashes and other escapes
+# are consumed in pairs), then the escape's eight hex digits if there is one.
+_UPTO_LONG_ESCAPE = r"(?s)((?:[^\\]++|\\[^U]|\\U(?![0-9a-fA-F]{8}))*+)(?:\\U([0-9a-fA-F]{8}))?"
+
+
+def _long_escapes(text: Column) -> Column:
+    r"""\UXXXXXXXX escapes → JSON surrogate pairs; code points past U+10FFFF
+    become a NUL character, which the JSON reader rejects."""
+    before = F.regexp_extract_all(text, F.lit(_UPTO_LONG_ESCAPE), 1)
+    codes = F.regexp_extract_all(text, F.lit(_UPTO_LONG_ESCAPE), 2)
+
+    def utf16(h: Column) -> Column:
+        cp = F.conv(h, 16, 10).cast("bigint")
+        v = cp - F.lit(65536)
+        pair = F.concat(F.lit("\\u"), F.hex(F.lit(55296) + F.shiftright(v, 10)),
+                        F.lit("\\u"), F.hex(F.lit(56320) + v.bitwiseAND(F.lit(1023))))
+        single = F.concat(F.lit("\\u"), F.lpad(F.hex(cp), 4, "0"))
+        return (F.when(h == "", F.lit("")).when(cp > 1114111, F.lit("\u0000"))
+                .when(cp >= 65536, pair).otherwise(single))
+
+    return F.array_join(F.zip_with(before, codes, lambda b, h: F.concat(b, utf16(h))), "")
+
+
 def _shape(cell: Column, opening: str, closing: str) -> Column:
     return cell.rlike("^[ \t]*" + "\\" + opening) & cell.rlike("\\" + closing + r"\s*$")
 
