@@ -17,10 +17,26 @@ A cell that already holds the marker characters \\u0001/\\u0002 is rejected too.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_BUILT: dict[tuple, Column] = {}
+
+
+def _memo(key: tuple, build) -> Column:
+    """Reuse an unresolved column expression within one SparkContext.
+
+    Building the decoder costs many JVM round trips; the expression does not
+    depend on any DataFrame, so one copy per column name serves every plan.
+    """
+    sc = SparkContext._active_spark_context
+    full = (id(sc._jsc) if sc is not None else None, *key)
+    if full not in _BUILT:
+        _BUILT[full] = build()
+    return _BUILT[full]
+
 # A complete single- or double-quoted string. Possessive quantifiers keep the
 # Java regex engine from recursing once per character on long strings.
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
@@ -48,16 +64,17 @@ def literal_as_json(cell: Column) -> Column:
 
     One regex pass tags bare words; the rest are literal replacements. A tag
     left after the Python words are rewritten is a JSON-only word, and becomes
-    a NUL character that the JSON reader rejects.
+    a NUL character that the JSON reader rejects. Every step refers to the
+    previous one exactly once, so the expression stays linear in size.
     """
-    out = F.regexp_replace(cell, _MARK_WORDS, f"$1{_OPEN}$2{_CLOSE}")
+    text = F.when(F.instr(cell, "\\U") > 0, _long_escapes(cell)).otherwise(cell)
+    out = F.regexp_replace(text, _MARK_WORDS, f"$1{_OPEN}$2{_CLOSE}")
     out = _literal_replace(out, f"{_OPEN}{_CLOSE}", "")
     out = _literal_replace(out, f"{_OPEN}None{_CLOSE}", "null")
     out = _literal_replace(out, f"{_OPEN}True{_CLOSE}", "true")
     out = _literal_replace(out, f"{_OPEN}False{_CLOSE}", "false")
     out = _literal_replace(out, _OPEN, "\u0000")
-    out = F.when(F.instr(out, "\\x") > 0, F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(out)
-    out = F.when(F.instr(out, "\\U") > 0, _long_escapes(out)).otherwise(out)
+    out = F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")
     no_markers = (F.instr(cell, _OPEN) == 0) & (F.instr(cell, _CLOSE) == 0)
     return F.when(no_markers, out)
 
@@ -89,27 +106,35 @@ def _shape(cell: Column, opening: str, closing: str) -> Column:
     return cell.rlike("^[ \t]*" + "\\" + opening) & cell.rlike("\\" + closing + r"\s*$")
 
 
-def decode_list(cell: Column, element: T.StructType) -> Column:
+def decode_list(cell: Column | str, element: T.StructType) -> Column:
     """List-literal cell → array<element>; NULL when undecodable or not a list."""
+    if isinstance(cell, str):
+        return _memo(("list", cell, element.simpleString()), lambda: decode_list(F.col(cell), element))
     schema = T.ArrayType(element, True)
     return F.when(_shape(cell, "[", "]"), F.from_json(literal_as_json(cell), schema, JSON_OPTIONS))
 
 
-def decode_dict(cell: Column, fields: T.StructType) -> Column:
+def decode_dict(cell: Column | str, fields: T.StructType) -> Column:
     """Dict-literal cell → struct; NULL when undecodable or not a dict."""
+    if isinstance(cell, str):
+        return _memo(("dict", cell, fields.simpleString()), lambda: decode_dict(F.col(cell), fields))
     return F.when(_shape(cell, "{", "}"), F.from_json(literal_as_json(cell), fields, JSON_OPTIONS))
 
 
 NAME_ONLY = T.StructType([T.StructField("name", T.StringType(), True)])
 
 
-def names_of_list(cell: Column) -> Column:
+def names_of_list(cell: Column | str) -> Column:
     """Names of the dict elements of a list cell, in order; [] for anything else."""
+    if isinstance(cell, str):
+        return _memo(("names", cell), lambda: names_of_list(F.col(cell)))
     decoded = decode_list(cell, NAME_ONLY)
     return F.coalesce(F.filter(F.transform(decoded, lambda e: e["name"]), lambda n: n.isNotNull()),
                       F.array().cast("array<string>"))
 
 
-def name_of_dict(cell: Column) -> Column:
+def name_of_dict(cell: Column | str) -> Column:
     """Name of a dict cell; the text NaN when undecodable, not a dict or nameless."""
+    if isinstance(cell, str):
+        return _memo(("name", cell), lambda: name_of_dict(F.col(cell)))
     return F.coalesce(decode_dict(cell, NAME_ONLY)["name"], F.lit("NaN"))

@@ -25,14 +25,14 @@ def movie_rating_sums(ratings: DataFrame) -> DataFrame:
 def movie_genres(movies_metadata: DataFrame) -> DataFrame:
     """Distinct (tmdbId, genre) over metadata rows with a usable id."""
     return (movies_metadata.select(parse_id(F.col("id")).alias("tmdbId"),
-                                   F.explode(names_of_list(F.col("genres"))).alias("genre"))
+                                   F.explode(names_of_list("genres")).alias("genre"))
             .where(F.col("tmdbId").isNotNull()).distinct())
 
 
 def movie_collections(movies_metadata: DataFrame) -> DataFrame:
     """Distinct (tmdbId, collection) over metadata rows with a usable id, NaN excluded."""
     return (movies_metadata.select(parse_id(F.col("id")).alias("tmdbId"),
-                                   name_of_dict(F.col("belongs_to_collection")).alias("collection"))
+                                   name_of_dict("belongs_to_collection").alias("collection"))
             .where(F.col("tmdbId").isNotNull() & (F.col("collection") != "NaN")).distinct())
 
 

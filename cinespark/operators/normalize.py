@@ -45,8 +45,8 @@ def decoded_credits(credits: DataFrame) -> DataFrame:
     """credits with its cast and crew cells decoded (NULL when undecodable)."""
     return credits.select(
         F.col("id").alias("tmdbId"),
-        decode_list(F.col("cast"), CAST_ELEMENT).alias("cast"),
-        decode_list(F.col("crew"), CREW_ELEMENT).alias("crew"),
+        decode_list("cast", CAST_ELEMENT).alias("cast"),
+        decode_list("crew", CREW_ELEMENT).alias("crew"),
     )
 
 
@@ -61,7 +61,7 @@ def _explode_elements(decoded: DataFrame) -> DataFrame:
 def normalize_cast(credits: DataFrame) -> DataFrame:
     """One row per element of each decodable cast list."""
     d = spread(credits).select(F.col("id").alias("tmdbId"),
-                       decode_list(F.col("cast"), CAST_ELEMENT).alias("e"))
+                       decode_list("cast", CAST_ELEMENT).alias("e"))
     return _explode_elements(d).select(
         "tmdbId",
         F.col("e.cast_id").alias("cast_id"),
@@ -76,7 +76,7 @@ def normalize_cast(credits: DataFrame) -> DataFrame:
 def normalize_crew(credits: DataFrame) -> DataFrame:
     """One row per element of each decodable crew list."""
     d = spread(credits).select(F.col("id").alias("tmdbId"),
-                       decode_list(F.col("crew"), CREW_ELEMENT).alias("e"))
+                       decode_list("crew", CREW_ELEMENT).alias("e"))
     return _explode_elements(d).select(
         "tmdbId",
         F.col("e.id").alias("crew_id"),
@@ -89,7 +89,7 @@ def normalize_crew(credits: DataFrame) -> DataFrame:
 def normalize_keywords(movie_keywords: DataFrame) -> DataFrame:
     """One row per element of each decodable keyword list; repeats within a cell kept."""
     d = spread(movie_keywords).select(F.col("id").alias("tmdbId"),
-                              decode_list(F.col("keywords"), KEYWORD_ELEMENT).alias("e"))
+                              decode_list("keywords", KEYWORD_ELEMENT).alias("e"))
     return _explode_elements(d).select(
         "tmdbId",
         F.col("e.id").alias("keyword_id"),
@@ -112,10 +112,10 @@ def normalize_metadata(movies_metadata: DataFrame) -> DataFrame:
     replaced = {
         "tmdbId": parse_id(F.col("id")),
         "imdbId": F.col("imdb_id"),
-        "belongs_to_collection": name_of_dict(F.col("belongs_to_collection")),
+        "belongs_to_collection": name_of_dict("belongs_to_collection"),
     }
     for c in NAME_LIST_COLUMNS:
-        replaced[c] = F.array_join(names_of_list(F.col(c)), ", ")
+        replaced[c] = F.array_join(names_of_list(c), ", ")
     return spread(movies_metadata).select(
         *[(replaced[c] if c in replaced else F.col(c)).alias(c) for c in NORMALIZED_METADATA_COLUMNS]
     )

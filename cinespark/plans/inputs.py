@@ -1,13 +1,16 @@
 """Shared building blocks of the jobs: raw tables, normalised tables, the feature
 table and the content index, each defined once.
 
-Intermediate results that a job reuses several times are cut with a reliable
-``checkpoint()`` into the session's checkpoint folder, so a lost executor
-recomputes from the checkpoint instead of from the raw exports.
+Intermediate results that a job reuses several times are written once as
+Parquet tables into the session's checkpoint folder and read back. This cuts
+the lineage (a lost executor re-reads the table instead of recomputing from the
+raw exports), computes the plan once (``Dataset.checkpoint`` computes it twice
+unless cached), and lets later reads prune columns.
 """
 
 from __future__ import annotations
 
+import posixpath
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +20,15 @@ from cinespark.operators import catalog as C
 from cinespark.operators import features as FE
 from cinespark.operators import normalize as N
 from cinespark.operators import tfidf as TF
-from cinespark.session import checkpoint_root
+from cinespark.session import checkpoint_root, run_id
 from cinespark.sources.raw import RawTables
 
 
 def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    """Write df once under the shared checkpoint folder and return a read of it."""
+    path = posixpath.join(checkpoint_root(spark), "tables", run_id())
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 class Inputs:
