@@ -82,13 +82,10 @@ def _rank_with_multiplicity(rows: DataFrame, k: int) -> DataFrame:
             .select("query_id", F.col("rank").cast("int").alias("rank"), "movieId", "title"))
 
 
-def recommend_by_genre(requests: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
-    """Up to k catalog movies whose genres match each genre request."""
-    reqs = requests.where(F.col("input_type") == "genre").select(
+def _genre_patterns(requests: DataFrame) -> DataFrame:
+    """(query_id, pattern) of every genre request."""
+    return requests.where(F.col("input_type") == "genre").select(
         "query_id", F.col("input_value").alias("pattern"))
-    counts = catalog_counts(catalog)
-    top = match_patterns(reqs, counts, k)
-    return _rank_with_multiplicity(reqs.join(top, "pattern"), k)
 
 
 def seed_rows(catalog: DataFrame) -> DataFrame:
@@ -104,6 +101,31 @@ def split_genres(text):
     return F.when(text.isNull(), F.lit(None)).when(text == "", F.array().cast("array<string>")).otherwise(pieces)
 
 
+def _title_patterns(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(query_id, pattern) for each genre piece of each title request's seed row."""
+    reqs = requests.where(F.col("input_type") == "title").select("query_id", "input_value")
+    seeds = seed_rows(catalog)
+    return (reqs.join(seeds, reqs["input_value"] == seeds["title"])
+            .select("query_id", F.explode(split_genres(F.col("seed_genres"))).alias("pattern")))
+
+
+def _answer(patterns: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+    """Ranked matches per query_id: a row counts once however many of its patterns match."""
+    top = match_patterns(patterns, catalog_counts(catalog), k)
+    rows = patterns.join(top, "pattern").select("query_id", *CATALOG_ORDER, "n").distinct()
+    return _rank_with_multiplicity(rows, k)
+
+
+def recommend_by_genre(requests: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
+    """Up to k catalog movies whose genres match each genre request."""
+    return _answer(_genre_patterns(requests), catalog, k)
+
+
+def recommend_by_title(requests: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
+    """Up to k catalog movies sharing any genre piece with each requested title's genres."""
+    return _answer(_title_patterns(requests, catalog), catalog, k)
+
+
 def genres_by_title(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Genre list of the first catalog row with each requested title; NULL when unknown."""
     reqs = requests.where(F.col("input_type") == "title").select("query_id", "input_value")
@@ -121,24 +143,16 @@ def genres_by_id(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.select("query_id", F.col("_s.genres").alias("genres"))
 
 
-def recommend_by_title(requests: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
-    """Up to k catalog movies sharing any genre piece with each requested title's genres."""
-    reqs = requests.where(F.col("input_type") == "title").select("query_id", "input_value")
-    seeds = seed_rows(catalog)
-    pieces = (reqs.join(seeds, reqs["input_value"] == seeds["title"])
-              .select("query_id", F.explode(split_genres(F.col("seed_genres"))).alias("pattern")))
-    counts = catalog_counts(catalog)
-    top = match_patterns(pieces, counts, k)
-    rows = pieces.join(top, "pattern").select("query_id", *CATALOG_ORDER, "n").distinct()
-    return _rank_with_multiplicity(rows, k)
-
-
 VALID_TYPES = ("title", "genre")
 
 
 def recommend_batch(requests: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
-    """Route every request by type; mark empty answers and invalid types."""
-    answers = recommend_by_title(requests, catalog, k).unionByName(recommend_by_genre(requests, catalog, k))
+    """Route every request by type; mark empty answers and invalid types.
+
+    Title pieces and genre requests are matched in one pass over the catalog.
+    """
+    patterns = _genre_patterns(requests).unionByName(_title_patterns(requests, catalog))
+    answers = _answer(patterns, catalog, k)
     reqs = requests.select("query_id", "input_type")
     joined = reqs.join(answers, "query_id", "left")
     status = (F.when(~F.coalesce(F.col("input_type").isin(*VALID_TYPES), F.lit(False)), "invalid_type")

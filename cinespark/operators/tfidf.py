@@ -27,8 +27,6 @@ DOCUMENT_WEIGHTS = [
 ]
 TEXT_FIELDS = {"genres", "production_companies", "production_countries", "spoken_languages",
                "original_title", "original_language", "actor_name", "crew_name", "keyword_name"}
-# Request vectors at or below this many rows are broadcast to the postings.
-MAX_BROADCAST_REQUEST_TERMS = 2_000_000
 
 
 def _render(field: str) -> F.Column:
@@ -114,18 +112,19 @@ def vectorize_requests(requests: DataFrame, vocab: DataFrame, stop_words=ENGLISH
     """query_id, term, weight: unit TF-IDF vectors under the corpus idf; unknown terms dropped first."""
     terms = requests.select("query_id", F.explode(tokens(request_text(F.col("fields")), stop_words)).alias("term"))
     tf = terms.groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    known = tf.join(vocab.select("term"), "term", "left_semi")
-    return _unit_weights(known, vocab, "query_id").select("query_id", "term", "weight")
-
-
-def _broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+    # The inner join with the vocabulary drops unknown terms before the norm is taken.
+    return _unit_weights(tf, vocab, "query_id").select("query_id", "term", "weight")
 
 
 def scores(request_vectors: DataFrame, posting_rows: DataFrame) -> DataFrame:
-    """query_id, doc_key, score for every pair sharing at least one term."""
-    q = _broadcast_if_small(request_vectors.select("query_id", "term", F.col("weight").alias("_wq")),
-                            MAX_BROADCAST_REQUEST_TERMS)
+    """query_id, doc_key, score for every pair sharing at least one term.
+
+    The request side is usually small; adaptive execution measures it at run
+    time and broadcasts it under the broadcast threshold, so the postings are
+    never shuffled for a small request table, and a large one falls back to a
+    sort-merge join (with skewed terms split).
+    """
+    q = request_vectors.select("query_id", "term", F.col("weight").alias("_wq"))
     pairs = posting_rows.select("doc_key", "term", F.col("weight").alias("_wd")).join(q, "term")
     return pairs.groupBy("query_id", "doc_key").agg(F.sum(F.col("_wq") * F.col("_wd")).alias("score"))
 
