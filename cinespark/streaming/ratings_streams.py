@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinespark.functions.dates import utc_date
 from cinespark.operators.normalize import normalize_ratings
-from cinespark.operators.ratings import RATING_COLUMNS, merge_latest
+from cinespark.operators.ratings import RATING_COLUMNS, latest_ratings
 from cinespark.sources.raw import RATINGS_SCHEMA
-from cinespark.sources.sinks import commit_next, read_current
+from cinespark.sources.sinks import commit_next, read_current, write_parquet
 
 
 def rating_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -84,15 +84,31 @@ def daily_ratings_stream(stream: DataFrame, table: str, checkpoint: str,
 
 def latest_ratings_stream(stream: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch into the keyed latest-rating table (idempotent, order-free)."""
+    """Keyed latest-rating table, merged on read.
+
+    The table can hold one row per (user, movie) ever rated, so a micro-batch
+    must not rewrite it. Each micro-batch writes only its own reduced rows to
+    ``<table>/batch=<id>`` (overwritten on replay); ``read_latest`` folds all
+    batches with the same reduction, which is order-free and idempotent.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        commit_next(spark, table, merge_latest(read_current(spark, table), batch.select(*RATING_COLUMNS)))
+        write_parquet(latest_ratings(batch.select(*RATING_COLUMNS)), f"{table}/batch={batch_id:010d}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
 
 
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The merged latest-rating table (empty before the first micro-batch)."""
+    try:
+        parts = spark.read.schema(RATINGS_SCHEMA).parquet(table).select(*RATING_COLUMNS)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], RATINGS_SCHEMA)
+        raise
+    return latest_ratings(parts)
+
+
 # Reference SQL (DuckDB) of what the drained streams hold; views are named after the raw tables.
 STREAM_RATING_STATS_SQL = """
 SELECT movieId, AVG(rating) AS average_rating, COUNT(rating) AS rating_count FROM ratings GROUP BY movieId
