@@ -153,3 +153,11 @@ def test_approx_neighbours_are_scored_exactly(index):
         hits += 1
     per_doc = collections.Counter(r.doc_key for r in rows)
     assert max(per_doc.values()) <= 5 and hits == len(rows)
+    exact = collections.defaultdict(set)
+    for r in similar_documents(index.postings, index.n_documents, 5).collect():
+        exact[r.doc_key].add(r.similar_doc)
+    found = collections.defaultdict(set)
+    for r in rows:
+        found[r.doc_key].add(r.similar_doc)
+    recall = sum(len(v & found[k]) for k, v in exact.items()) / sum(len(v) for v in exact.values())
+    assert recall >= 0.5, recall
