@@ -174,6 +174,21 @@ def user_genre_preferences(movies_metadata: DataFrame, typed_links: DataFrame, r
             .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating")))
 
 
+def genre_yearly_trend(movies_metadata: DataFrame, typed_links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and UTC year of rating: ratings given to the genre's movies and their mean.
+
+    Ratings are reduced per (movieId, year) first; each rating counts once per
+    genre it reaches through links, as in genre_rating_summary.
+    """
+    year = F.year(utc_date(F.col("timestamp")))
+    per_movie_year = (ratings.where(F.col("rating").isNotNull()).groupBy("movieId", year.alias("year"))
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    links = typed_links.where(F.col("tmdbId").isNotNull()).select("movieId", "tmdbId").distinct()
+    movie_to_genre = movie_genres(movies_metadata).join(links, "tmdbId").select("movieId", "genre").distinct()
+    return (per_movie_year.join(movie_to_genre, "movieId").groupBy("genre", "year")
+            .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating")))
+
+
 def user_activity_summary(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("userId").agg(
         F.count("rating").alias("ratings"),

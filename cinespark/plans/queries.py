@@ -78,10 +78,17 @@ def run_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     Each table replaces earlier output at ``<output root>/curated/<table>``, so
     a rerun, or a rerun after a stop part-way, leaves the same tables.
     """
-    paths = {}
-    for name, job in CURATED_TABLES.items():
-        paths[name] = write_parquet(job(spark, base_dir), table_path(spark, f"curated/{name}"))
-    return row_count_report(spark, paths)
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, job = item
+        return name, write_parquet(job(spark, base_dir), table_path(spark, f"curated/{name}"))
+
+    # The eight writes are independent Spark jobs; submitting them together
+    # lets small tables run beside large ones instead of queueing behind them.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = dict(pool.map(write, CURATED_TABLES.items()))
+    return row_count_report(spark, {name: paths[name] for name in CURATED_TABLES})
 
 
 def credits_decode_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,6 +280,11 @@ def user_genre_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.user_genre_preferences(inp.raw.movies_metadata, inp.typed_links, inp.raw.ratings)
 
 
+def genre_yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.genre_yearly_trend(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both)
+
+
 def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.user_activity_summary(read_table(spark, base_dir, "ratings"))
 

@@ -67,3 +67,22 @@ class RawTables:
         if name in RAW_SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+# Tables whose text cells can hold quoted newlines. Reading them line-split
+# would cut records, so they are read in multi-line mode (which makes each file
+# one split); the others stay splittable.
+MULTILINE_TABLES = {"movies_metadata", "credits", "movie_keywords"}
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one raw export from CSV with a header and its declared schema.
+
+    Doubled quotes inside quoted fields are one quote (the common export
+    dialect); an empty field is NULL. No schema inference pass is made.
+    """
+    reader = (spark.read.schema(RAW_SCHEMAS[name]).option("header", "true")
+              .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
+    if name in MULTILINE_TABLES:
+        reader = reader.option("multiLine", "true")
+    return reader.csv(path)

@@ -110,3 +110,24 @@ def test_genre_summary_matches_python(inp):
         want.append((g, len(ts), len(vals), sum(vals) / len(vals) if vals else None))
     got = A.genre_rating_summary(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both).collect()
     assert_same_rows(got, want)
+
+
+def test_genre_yearly_trend_matches_python(inp):
+    import datetime
+    genres = collections.defaultdict(set)
+    for r in A.movie_genres(inp.raw.movies_metadata).collect():
+        genres[r.tmdbId].add(r.genre)
+    movie_genres = collections.defaultdict(set)
+    for r in inp.typed_links.collect():
+        if r.tmdbId is not None:
+            movie_genres[r.movieId] |= genres.get(r.tmdbId, set())
+    acc = collections.defaultdict(list)
+    for r in inp.ratings_both.collect():
+        if r.rating is None:
+            continue
+        year = (datetime.date(1970, 1, 1) + datetime.timedelta(days=r.timestamp // 86400)).year
+        for g in movie_genres.get(r.movieId, ()):
+            acc[(g, year)].append(r.rating)
+    want = [(g, y, len(v), sum(v) / len(v)) for (g, y), v in acc.items()]
+    got = A.genre_yearly_trend(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both).collect()
+    assert_same_rows(got, want)
