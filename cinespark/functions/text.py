@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,13 +38,37 @@ why will with within without would yet you your yours yourself yourselves
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
+_WORD_CHAR = r"[\p{L}\p{N}_]"
+
+
+def _stop_word_lookahead(stop_words) -> str:
+    """A negative lookahead rejecting a run that is exactly one of the stop words.
+
+    Words are grouped by first character so the regex engine tests that
+    character once per token instead of once per stop word.
+    """
+    groups: dict[str, list[str]] = {}
+    for w in sorted(stop_words):
+        groups.setdefault(w[0], []).append(re.escape(w[1:]))
+    alternatives = "|".join(f"{re.escape(c)}(?:{'|'.join(rest)})" for c, rest in groups.items())
+    return f"(?!(?:{alternatives})(?!{_WORD_CHAR}))"
+
+
+def token_pattern(stop_words=ENGLISH_STOP_WORDS) -> str:
+    """Java regex for the terms of lower-cased text: maximal word runs of length 2+, minus stop words."""
+    stop = [w for w in stop_words if w]
+    guard = _stop_word_lookahead(stop) if stop else ""
+    return f"(?<!{_WORD_CHAR}){guard}{TOKEN_PATTERN}"
+
+
 def tokens(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
-    """Lower-cased terms of a text column, stop words removed, in text order."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    stop = sorted(stop_words)
-    if not stop:
-        return found
-    return F.filter(found, lambda t: ~t.isin(*stop))
+    """Lower-cased terms of a text column, stop words removed, in text order.
+
+    Stop words are rejected inside the one regex pass (a lookahead at each
+    run start), which keeps tokenising inside the JVM without a per-token
+    lambda.
+    """
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(token_pattern(stop_words)), 0)
 
 
 def plain_decimal(x: Column) -> Column:
