@@ -216,7 +216,7 @@ def weekday_rating_profile(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
 
 
-# Reference SQL (DuckDB) for the summaries that need no nested-cell decoding.
+# The same results as plain SQL (DuckDB), for the summaries that need no nested-cell decoding.
 # Views are named after the raw tables.
 _ID = r"TRY_CAST(regexp_extract({c}, '^\s*([0-9]+)(\.[0-9]+)?\s*$', 1) AS BIGINT)"
 _UTC_DATE = "(DATE '1970-01-01' + CAST(floor({c} / 86400.0) AS INTEGER))"

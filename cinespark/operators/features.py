@@ -134,7 +134,7 @@ def features_export(features: DataFrame) -> DataFrame:
     ).distinct()
 
 
-# Reference SQL (DuckDB); views are named after the raw tables.
+# The same results as plain SQL (DuckDB); views are named after the raw tables.
 RATING_STATS_SQL = """
 SELECT movieId, AVG(rating) AS average_rating, COUNT(rating) AS rating_count
 FROM (SELECT movieId, rating FROM ratings UNION ALL SELECT movieId, rating FROM ratings_small)

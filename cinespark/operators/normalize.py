@@ -151,7 +151,7 @@ def credits_decode_failures(credits: DataFrame, movie_keywords: DataFrame) -> Da
             .unionByName(failures(movie_keywords, "movie_keywords", "keywords")))
 
 
-# Reference SQL (DuckDB) for the normalisations that need no nested-cell
+# The same results as plain SQL (DuckDB), for the normalisations that need no nested-cell
 # decoding; views are named after the raw tables.
 _ID = r"TRY_CAST(regexp_extract({c}, '^\s*([0-9]+)(\.[0-9]+)?\s*$', 1) AS BIGINT)"
 

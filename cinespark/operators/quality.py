@@ -73,7 +73,7 @@ def rating_quality_report(ratings: DataFrame, ratings_small: DataFrame, links: D
         _table_report("ratings_small", ratings_small, linked))
 
 
-# Reference SQL (DuckDB); views are named after the raw tables.
+# The same results as plain SQL (DuckDB); views are named after the raw tables.
 _ID = r"TRY_CAST(regexp_extract({c}, '^\s*([0-9]+)(\.[0-9]+)?\s*$', 1) AS BIGINT)"
 
 UNLINKED_RATINGS_SQL = """

@@ -109,7 +109,7 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return latest_ratings(parts)
 
 
-# Reference SQL (DuckDB) of what the drained streams hold; views are named after the raw tables.
+# The same results as plain SQL (DuckDB): what the drained streams hold; views are named after the raw tables.
 STREAM_RATING_STATS_SQL = """
 SELECT movieId, AVG(rating) AS average_rating, COUNT(rating) AS rating_count FROM ratings GROUP BY movieId
 """
