@@ -82,8 +82,13 @@ def keyword_lists(keywords: DataFrame) -> DataFrame:
 
 
 def feature_base(metadata: DataFrame, cast: DataFrame, crew: DataFrame, keywords: DataFrame) -> DataFrame:
-    """The feature table without rating statistics: distinct metadata rows plus credit lists."""
-    meta = metadata.select(*FEATURE_METADATA_COLUMNS).distinct()
+    """The feature table without rating statistics: distinct metadata rows plus credit lists.
+
+    Metadata is hash-partitioned on tmdbId once: that partitioning already
+    satisfies the de-duplication (tmdbId is one of its keys) and every join
+    below, so the widest table is shuffled a single time.
+    """
+    meta = metadata.select(*FEATURE_METADATA_COLUMNS).repartition("tmdbId").distinct()
     return (meta.join(cast_lists(cast), "tmdbId", "left")
             .join(crew_lists(crew), "tmdbId", "left")
             .join(keyword_lists(keywords), "tmdbId", "left"))
