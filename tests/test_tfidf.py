@@ -61,10 +61,9 @@ def python_doc(row):
     return out
 
 
-@pytest.fixture(scope="module")
-def index(spark, data_dir):
-    inp = Inputs(spark, f"{data_dir}/sf0.01")
-    return inp
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def index(spark, data_dir, request):
+    return Inputs(spark, f"{data_dir}/{request.param}")
 
 
 def test_documents_match_python_rendering(index):
@@ -102,6 +101,32 @@ def test_vocabulary_and_postings(index):
     assert all(abs(got[x] - want[x]) < 1e-9 for x in want)
 
 
+def python_request_vector(fields, idf):
+    text = " ".join(f"{k}: {'None' if v is None else v}" for k, v in (fields or {}).items())
+    tf = collections.Counter(t for t in terms(text) if t in idf)
+    w = {t: c * idf[t] for t, c in tf.items()}
+    norm = math.sqrt(sum(x * x for x in w.values()))
+    return {t: x / norm for t, x in w.items()} if norm else {}
+
+
+def test_request_vectors_and_scores(index):
+    docs, idf, vecs = python_index(index)
+    want_vec, want_scores = {}, collections.Counter()
+    for req in index.raw.content_requests.collect():
+        q = python_request_vector(req.fields, idf)
+        want_vec.update({(req.query_id, t): w for t, w in q.items()})
+        for k, v in vecs.items():
+            s = sum(q.get(t, 0.0) * x for t, x in v.items())
+            if s > 1e-12:
+                want_scores[(req.query_id, docs[k].tmdbId, docs[k].original_title, round(s, 9))] += 1
+    got_vec = {(r.query_id, r.term): r.weight for r in index.request_vectors().collect()}
+    assert got_vec.keys() == want_vec.keys()
+    assert all(abs(got_vec[x] - want_vec[x]) < 1e-9 for x in want_vec)
+    got = collections.Counter((r.query_id, r.tmdbId, r.original_title, round(r.score, 9)) for r in
+                              TF.content_scores(index.request_vectors(), index.postings, index.documents).collect())
+    assert got == want_scores
+
+
 def test_recommend_content_matches_python(index):
     docs, idf, vecs = python_index(index)
     requests = index.raw.content_requests.collect()
