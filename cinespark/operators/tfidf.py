@@ -137,7 +137,14 @@ def content_scores(request_vectors: DataFrame, posting_rows: DataFrame, docs: Da
 
 
 def _seed(fields: F.Column) -> F.Column:
-    return F.coalesce(fields.getItem("original_title"), F.lit(""))
+    """The value under the exact key original_title (possibly NULL), else the empty text."""
+    return F.when(F.map_contains_key(fields, F.lit("original_title")), fields.getItem("original_title")).otherwise(
+        F.lit(""))
+
+
+def _not_seed(title: F.Column, seed: F.Column) -> F.Column:
+    """True unless the title equals the seed; a NULL seed equals no title."""
+    return ~F.coalesce(title == seed, F.lit(False))
 
 
 def _zero_fill_candidates(docs: DataFrame, k: int):
@@ -163,7 +170,7 @@ def recommend_content(requests: DataFrame, docs: DataFrame, request_vectors: Dat
     doc_info = docs.select("doc_key", "original_title", "genres")
     positive = (scores(request_vectors, posting_rows).where(F.col("score") > 0)
                 .join(doc_info, "doc_key").join(reqs, "query_id")
-                .where(F.col("original_title") != F.col("_seed")))
+                .where(_not_seed(F.col("original_title"), F.col("_seed"))))
     order = [F.round("score", 6).desc(), F.col("doc_key")]
     w = Window.partitionBy("query_id").orderBy(*order)
     top_positive = (positive.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
@@ -175,7 +182,7 @@ def recommend_content(requests: DataFrame, docs: DataFrame, request_vectors: Dat
                      for r in fill_rows]) if fill_rows else F.array().cast(
         "array<struct<doc_key:bigint,original_title:string,genres:string>>")
     zeros = (reqs.select("query_id", "_seed", F.inline(fill))
-             .where(F.col("original_title") != F.col("_seed"))
+             .where(_not_seed(F.col("original_title"), F.col("_seed")))
              .select("query_id", "doc_key", "original_title", "genres", F.lit(0.0).alias("score")))
     both = (top_positive.unionByName(zeros)
             .groupBy("query_id", "doc_key")

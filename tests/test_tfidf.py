@@ -141,7 +141,7 @@ def test_recommend_content_matches_python(index):
         w = {t: c * idf[t] for t, c in tf.items()}
         norm = math.sqrt(sum(x * x for x in w.values()))
         q = {t: x / norm for t, x in w.items()} if norm else {}
-        seed = fields.get("original_title") or ""
+        seed = fields.get("original_title", "")
         scored = sorted((round(sum(q.get(t, 0) * x for t, x in vecs[k].items()), 6), d.original_title)
                         for k, d in docs.items() if d.original_title != seed)
         best = sorted((s for s, _ in scored), reverse=True)[:5]
@@ -151,6 +151,20 @@ def test_recommend_content_matches_python(index):
         assert all(t != seed for _, _, t in mine)
 
 
+def test_null_seed_excludes_nothing(spark):
+    # Made-up documents and requests: a NULL seed, an absent seed, and a matching seed.
+    docs = spark.createDataFrame([(1, 1, "", "", "alpha"), (2, 2, "x", "", "beta"), (3, 3, "x", "", "gamma")],
+                                 "doc_key long, tmdbId long, original_title string, genres string, document string")
+    docs = docs.withColumn("terms", TF.tokens(docs["document"]))
+    vocab = TF.vocabulary(docs)
+    post = TF.postings(docs, vocab)
+    reqs = spark.createDataFrame([(1, {"original_title": None}), (2, {}), (3, {"original_title": "x"})],
+                                 "query_id long, fields map<string,string>")
+    out = TF.recommend_content(reqs, docs, TF.vectorize_requests(reqs, vocab), post, k=5).collect()
+    counts = collections.Counter(r.query_id for r in out)
+    assert counts == {1: 3, 2: 2, 3: 1}
+
+
 def test_similar_documents_match_python(index):
     docs, idf, vecs = python_index(index)
     got = collections.defaultdict(list)
