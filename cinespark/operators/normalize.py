@@ -41,15 +41,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def decoded_credits(credits: DataFrame) -> DataFrame:
-    """credits with its cast and crew cells decoded (NULL when undecodable)."""
-    return credits.select(
-        F.col("id").alias("tmdbId"),
-        decode_list("cast", CAST_ELEMENT).alias("cast"),
-        decode_list("crew", CREW_ELEMENT).alias("crew"),
-    )
-
-
 def _explode_elements(decoded: DataFrame) -> DataFrame:
     """One row per element of column e. ``posexplode_outer`` plus a position
     check keeps NULL/empty lists out without letting the optimizer add a

@@ -9,7 +9,6 @@ only when that is unset (local runs, tests) do we set one of our own.
 
 from __future__ import annotations
 
-import os
 import posixpath
 import uuid
 
@@ -86,12 +85,3 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
 
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(_strip_scheme(path), exist_ok=True)

@@ -39,9 +39,11 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
     return spark.read.parquet(path)
 
 
-def save_as_table(df: DataFrame, name: str) -> None:
-    """Replace a catalog table (later scanned with spark.table)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def register(df: DataFrame, name: str) -> DataFrame:
+    """Make a stored table scannable by name in this session (``spark.table(name)``),
+    replacing any earlier table of that name."""
+    df.createOrReplaceTempView(name)
+    return df
 
 
 def row_count_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

@@ -4,7 +4,11 @@ import re
 import string
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cinespark.functions.like import contains_like
 from cinespark.operators import catalog as C
 from cinespark.plans.inputs import Inputs
 from cinespark.sources.raw import read_table
@@ -106,3 +110,16 @@ def test_like_rules(spark):
     assert sorted(got[5]) == [("ok", 1, 1), ("ok", 2, 1), ("ok", 3, 3), ("ok", 4, 4)]
     assert got[6] == [("invalid_type", None, None)]
     assert got[7] == [("ok", 1, 4)]
+
+
+ALPHABET = st.sampled_from(list("aAbBéÉ%_\\.*[](),- ") + ["Dr", "ma"])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.lists(ALPHABET, max_size=8).map("".join),
+                          st.one_of(st.none(), st.lists(ALPHABET, max_size=4).map("".join))),
+                min_size=1, max_size=25))
+def test_contains_like_matches_python(spark, pairs):
+    df = spark.createDataFrame(pairs, "text string, pattern string")
+    got = [r.m for r in df.select(contains_like(F.col("text"), F.col("pattern")).alias("m")).collect()]
+    assert got == [like_contains(t, p) for t, p in pairs]
