@@ -40,10 +40,6 @@ def local_session(app: str = "cinespark", cores: int = 8, shuffle_partitions: in
     return spark
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
@@ -78,9 +74,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Checkpoint location of one streaming query, under the shared checkpoint folder."""
-    return posixpath.join(_strip_scheme(checkpoint_root(spark)), "streams", name)
+def stream_checkpoint(spark: SparkSession, name: str, sink: str | None = None) -> str:
+    """Checkpoint location of one streaming query, stable across sessions.
+
+    ``SparkContext.getCheckpointDir`` adds a fresh folder per context, which
+    would make a new session restart a stream from its first offset while its
+    sink still holds the earlier batches. Stream checkpoints therefore sit
+    directly under the configured ``spark.checkpoint.dir`` (or under the output
+    root when none is configured). When the sink path is given it is part of
+    the location, so a checkpoint only ever pairs with the sink it wrote to.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    base = configured or posixpath.join(output_root(spark), "_checkpoints")
+    if sink is not None:
+        import hashlib
+        name = f"{name}-{hashlib.sha1(sink.encode()).hexdigest()[:12]}"
+    return posixpath.join(base, "cinespark-streams", name)
 
 
 def run_id() -> str:
