@@ -84,6 +84,31 @@ def language_summary(movies_metadata: DataFrame) -> DataFrame:
         F.countDistinct(parse_id(F.col("id"))).alias("movies"), F.count(F.lit(1)).alias("rows"))
 
 
+def collection_completeness(movies_metadata: DataFrame, typed_links: DataFrame, ratings: DataFrame,
+                            cast: DataFrame, crew: DataFrame) -> DataFrame:
+    """Per collection: member movies, and how many of them have links, ratings and credits.
+
+    Finds gaps a catalog team has to fill: members no link row reaches (their
+    ratings cannot be attached), members without any non-NULL rating, and
+    members without cast or crew rows. Every input is reduced to distinct
+    tmdbIds before the joins.
+    """
+    members = movie_collections(movies_metadata)
+    linked = typed_links.where(F.col("tmdbId").isNotNull()).select("movieId", "tmdbId").distinct()
+    rated_movies = ratings.where(F.col("rating").isNotNull()).select("movieId").distinct()
+    rated = linked.join(rated_movies, "movieId", "left_semi").select("tmdbId").distinct()
+    credited = cast.select("tmdbId").unionByName(crew.select("tmdbId")).where(F.col("tmdbId").isNotNull()).distinct()
+    flags = (members
+             .join(linked.select("tmdbId").distinct().withColumn("_linked", F.lit(1)), "tmdbId", "left")
+             .join(rated.withColumn("_rated", F.lit(1)), "tmdbId", "left")
+             .join(credited.withColumn("_credited", F.lit(1)), "tmdbId", "left"))
+    return flags.groupBy("collection").agg(
+        F.countDistinct("tmdbId").alias("movies"),
+        F.count("_linked").alias("linked_movies"),
+        F.count("_rated").alias("rated_movies"),
+        F.count("_credited").alias("credited_movies"))
+
+
 def release_year(release_date) -> F.Column:
     return F.when(release_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                   F.substring(release_date, 1, 4).cast("int"))

@@ -241,6 +241,12 @@ def collection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.collection_summary(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both)
 
 
+def collection_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return A.collection_completeness(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both,
+                                     inp.cast, inp.crew)
+
+
 def release_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.release_year_summary(read_table(spark, base_dir, "movies_metadata"))
 

@@ -183,3 +183,19 @@ def test_sketches_within_their_bounds(inp, frames):
     for m, c in counts.items():
         if c > kth + slack:
             assert m in top
+
+
+def test_collection_completeness(inp, frames):
+    links, ratings = _reach(frames)
+    credited = set(frames["cast"].tmdbId.dropna()) | set(frames["crew"].tmdbId.dropna())
+    groups = collections.defaultdict(set)
+    for r in frames["collections"].itertuples():
+        groups[r.collection].add(r.tmdbId)
+    want = []
+    for g, ts in groups.items():
+        want.append((g, len(ts), sum(1 for t in ts if links.get(t)),
+                     sum(1 for t in ts if any(ratings.get(m) for m in links.get(t, ()))),
+                     sum(1 for t in ts if t in credited)))
+    got = A.collection_completeness(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both,
+                                    inp.cast, inp.crew).collect()
+    assert_same_rows(got, want)
