@@ -5,7 +5,6 @@ import collections
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cinespark.operators import normalize as N
 from cinespark.sources.raw import read_table

@@ -1,7 +1,6 @@
 """Summaries and sketches against pandas over the same normalised rows."""
 
 import collections
-import datetime
 import itertools
 
 import pandas as pd
