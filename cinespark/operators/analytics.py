@@ -164,16 +164,19 @@ def person_directory(cast: DataFrame, crew: DataFrame) -> DataFrame:
         F.countDistinct(F.when(~F.col("in_cast"), F.col("tmdbId"))).alias("crew_movies"))
 
 
+def tmdb_rating_totals(typed_links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """tmdbId, rating_count, average_rating over the ratings reaching each tmdbId (once each)."""
+    links = typed_links.where(F.col("tmdbId").isNotNull()).select("movieId", "tmdbId").distinct()
+    per_tmdb = links.join(movie_rating_sums(ratings), "movieId").groupBy("tmdbId").agg(
+        F.sum("n").alias("rating_count"), F.sum("s").alias("_s"))
+    return per_tmdb.where(F.col("rating_count") > 0).select(
+        "tmdbId", "rating_count", (F.col("_s") / F.col("rating_count")).alias("average_rating"))
+
+
 def top_movies_by_genre(movies_metadata: DataFrame, typed_links: DataFrame, ratings: DataFrame,
                         k: int = 10) -> DataFrame:
     """Per genre, the k tmdbIds with most ratings (ties by tmdbId)."""
-    per_tmdb = _group_ratings(typed_links.where(F.col("tmdbId").isNotNull()).select("tmdbId",
-                              F.col("tmdbId").alias("_t")).distinct(),
-                              "_t", typed_links, movie_rating_sums(ratings))
-    per_tmdb = per_tmdb.where(F.col("ratings") > 0).select(
-        F.col("_t").alias("tmdbId"), F.col("ratings").alias("rating_count"),
-        (F.col("rating_sum") / F.col("ratings")).alias("average_rating"))
-    ranked = movie_genres(movies_metadata).join(per_tmdb, "tmdbId")
+    ranked = movie_genres(movies_metadata).join(tmdb_rating_totals(typed_links, ratings), "tmdbId")
     w = Window.partitionBy("genre").orderBy(F.col("rating_count").desc(), F.col("tmdbId"))
     return (ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("genre", F.col("rank").cast("int").alias("rank"), "tmdbId", "rating_count",

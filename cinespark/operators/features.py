@@ -45,10 +45,11 @@ def rating_stats_by_tmdb(stats: DataFrame, typed_links: DataFrame) -> DataFrame:
 
     A movieId without link rows keeps one row with NULL tmdbId.
     """
-    pairs = typed_links.select("movieId", "tmdbId")
+    # stats has one row per movieId, so distinct link pairs make the output distinct
+    # without de-duplicating the joined rows.
+    pairs = typed_links.select("movieId", "tmdbId").distinct()
     return (stats.join(pairs, "movieId", "left")
-            .select("movieId", "tmdbId", "average_rating", "rating_count")
-            .distinct())
+            .select("movieId", "tmdbId", "average_rating", "rating_count"))
 
 
 def _ordered_lists(df: DataFrame, sort_fields: list[str], out: list[str]) -> DataFrame:
