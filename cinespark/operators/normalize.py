@@ -1,8 +1,9 @@
 """Normalisation of the raw exports into flat, typed tables.
 
 Each function maps one raw DataFrame to one normalised DataFrame with a single
-projection (plus an explode for the credit tables), so the whole
-job stays inside whole-stage code generation with no Python in the path.
+projection (plus an explode for the credit tables). Every expression is a
+Spark built-in evaluated in the JVM (regex rewrites, ``from_json``); no row
+crosses to Python.
 """
 
 from __future__ import annotations
