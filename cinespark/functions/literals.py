@@ -106,7 +106,7 @@ def _shape(cell: Column, opening: str, closing: str) -> Column:
     return cell.rlike("^[ \t]*" + "\\" + opening) & cell.rlike("\\" + closing + r"\s*$")
 
 
-def decode_list(cell: Column | str, element: T.StructType) -> Column:
+def decode_list(cell: Column | str, element: T.DataType) -> Column:
     """List-literal cell → array<element>; NULL when undecodable or not a list."""
     if isinstance(cell, str):
         return _memo(("list", cell, element.simpleString()), lambda: decode_list(F.col(cell), element))

@@ -129,8 +129,12 @@ def normalize_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def credits_decode_failures(credits: DataFrame, movie_keywords: DataFrame) -> DataFrame:
-    """Rows whose nested cells do not decode to a list, one per (row, column)."""
-    probe = T.StructType([T.StructField("_", T.StringType(), True)])
+    """Rows whose nested cells do not decode to a list, one per (row, column).
+
+    Elements are read as text, so any well-formed list counts as decoded,
+    whatever its elements are.
+    """
+    probe = T.StringType()
 
     def failures(df: DataFrame, source: str, field: str) -> DataFrame:
         ok = decode_list(F.col(field), probe).isNotNull()

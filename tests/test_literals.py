@@ -124,3 +124,12 @@ def test_metadata_matches_python(spark, data_dir):
             (r["imdbId"], r["original_title"], r["genres"], r["production_companies"], r["production_countries"],
              r["spoken_languages"], r["belongs_to_collection"]) for _, r in out.iterrows())
         assert got == expected
+
+
+def test_any_list_counts_as_decoded(spark):
+    # Made-up cells: lists of non-dict elements are lists; a lone dict, a cut cell and NULL are not.
+    rows = [(1, "[1, 2]", "[]"), (2, "[{'a': 1}, 2, 'x', None]", "{'id': 1}"), (3, "[{'a': 1", None)]
+    credits = spark.createDataFrame(rows, "id long, cast string, crew string")
+    keywords = spark.createDataFrame([(4, "[['nested']]")], "id long, keywords string")
+    got = {(r.tmdbId, r.field) for r in N.credits_decode_failures(credits, keywords).collect()}
+    assert got == {(2, "crew"), (3, "cast"), (3, "crew")}
