@@ -72,6 +72,11 @@ CURATED_TABLES = {
 }
 
 
+# Rating tables are written partitioned by year, so time-range reads prune
+# whole folders; the other curated tables are small and keyed by movie.
+CURATED_PARTITIONS = {"ratings": ["year"], "ratings_small": ["year"]}
+
+
 def run_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalise the seven raw exports into eight curated tables and report their sizes.
 
@@ -82,7 +87,8 @@ def run_etl(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def write(item):
         name, job = item
-        return name, write_parquet(job(spark, base_dir), table_path(spark, f"curated/{name}"))
+        return name, write_parquet(job(spark, base_dir), table_path(spark, f"curated/{name}"),
+                                   CURATED_PARTITIONS.get(name))
 
     # The eight writes are independent Spark jobs; submitting them together
     # lets small tables run beside large ones instead of queueing behind them.

@@ -40,12 +40,21 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 def normalize_ratings_stream(stream: DataFrame, sink: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Append normalised rows to a Parquet table, exactly once across restarts."""
+    """Append normalised rows to a Parquet table partitioned by year, exactly once across restarts
+    (the file sink commits each micro-batch through its own log)."""
     writer = (normalize_ratings(stream).writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+              .partitionBy("year").option("path", sink).option("checkpointLocation", checkpoint))
     return _start(writer, available_now)
 
 
+NORMALIZED_COLUMNS = ["userId", "movieId", "rating", "date", "year", "month", "day", "weekday"]
+
+
+def read_normalized(spark: SparkSession, sink: str) -> DataFrame:
+    """The normalised ratings written by the stream, in their column order."""
+    return spark.read.parquet(sink).select(*NORMALIZED_COLUMNS)
+
+
 def _upsert_by_key(table: str, key: list[str], columns: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

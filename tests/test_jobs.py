@@ -14,8 +14,9 @@ def test_run_etl_twice_leaves_the_same_tables(spark, data_dir):
     second = {r.table: r.rows for r in q.run_etl(spark, base).collect()}
     assert first == second and set(first) == set(q.CURATED_TABLES)
     for name, job in q.CURATED_TABLES.items():
-        stored = spark.read.parquet(table_path(spark, f"curated/{name}")).collect()
-        assert_same_rows(stored, job(spark, base).collect())
+        fresh = job(spark, base)
+        stored = spark.read.parquet(table_path(spark, f"curated/{name}")).select(*fresh.columns)
+        assert_same_rows(stored.collect(), fresh.collect())
 
 
 def test_clean_metadata_keeps_titled_genred_records(spark, data_dir):
