@@ -96,3 +96,67 @@ def commit_next(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     target = f"{path}/version={nxt:08d}"
     write_parquet(df, target)
     return spark.read.parquet(target)
+
+
+# --- merge-on-read tables ---------------------------------------------------------------
+# Micro-batches write <path>/batch=<id>/. A compaction folds every batch up to
+# some id into <path>/_compacted/upto=<id>/ (a folder Spark's partition
+# discovery skips); readers take the newest committed compaction plus only the
+# batches after it.
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            try:
+                out.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    return sorted(out)
+
+
+def newest_compaction(spark: SparkSession, path: str) -> int | None:
+    fs, _, jvm = _fs(spark, path)
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/_compacted")
+    if not fs.exists(root):
+        return None
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def read_merge_on_read(spark: SparkSession, path: str, schema, fold) -> DataFrame:
+    """fold(rows) over the newest compaction and the batches written after it."""
+    upto = newest_compaction(spark, path)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{path}/_compacted/upto={upto:010d}"))
+    later = [b for b in batch_ids(spark, path) if upto is None or b > upto]
+    if later:
+        parts.append(spark.read.schema(schema).parquet(*[f"{path}/batch={b:010d}" for b in later]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return fold(rows)
+
+
+def compact(spark: SparkSession, path: str, schema, fold) -> int | None:
+    """Fold everything up to the newest batch into one compacted table; returns that batch id."""
+    ids = batch_ids(spark, path)
+    if not ids:
+        return None
+    upto = ids[-1]
+    if newest_compaction(spark, path) == upto:
+        return upto
+    current = read_merge_on_read(spark, path, schema, fold)
+    write_parquet(current, f"{path}/_compacted/upto={upto:010d}")
+    return upto

@@ -21,7 +21,7 @@ from cinespark.functions.dates import utc_date
 from cinespark.operators.normalize import normalize_ratings
 from cinespark.operators.ratings import RATING_COLUMNS, latest_ratings
 from cinespark.sources.raw import RATINGS_SCHEMA
-from cinespark.sources.sinks import commit_next, read_current, write_parquet
+from cinespark.sources.sinks import commit_next, compact, read_current, read_merge_on_read, write_parquet
 
 
 def rating_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -108,14 +108,13 @@ def latest_ratings_stream(stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The merged latest-rating table (empty before the first micro-batch)."""
-    try:
-        parts = spark.read.schema(RATINGS_SCHEMA).parquet(table).select(*RATING_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], RATINGS_SCHEMA)
-        raise
-    return latest_ratings(parts)
+    """The merged latest-rating table: the newest compaction plus later micro-batches, folded."""
+    return read_merge_on_read(spark, table, RATINGS_SCHEMA, latest_ratings)
+
+
+def compact_latest(spark: SparkSession, table: str) -> int | None:
+    """Fold all micro-batches so far into one table, so later reads skip them."""
+    return compact(spark, table, RATINGS_SCHEMA, latest_ratings)
 
 
 # The same results as plain SQL (DuckDB): what the drained streams hold; views are named after the raw tables.
