@@ -14,7 +14,11 @@ names = st.one_of(st.none(), st.text(NAME_CHARS, max_size=12),
                   st.sampled_from(["None", "True of False", "O'Neil", 'say "hi"', "a\\b", "\xa0x", "null"]))
 element = st.fixed_dictionaries(
     {"id": st.one_of(st.none(), st.integers(0, 10 ** 6)), "name": names},
-    optional={"extra": st.one_of(st.none(), st.booleans(), st.floats(allow_nan=False, allow_infinity=False))})
+    optional={"extra": st.recursive(st.one_of(st.none(), st.booleans(), st.integers(), st.text(NAME_CHARS, max_size=6),
+                                              st.floats(allow_nan=False, allow_infinity=False)),
+                                    lambda c: st.one_of(st.lists(c, max_size=3),
+                                                        st.dictionaries(st.text(NAME_CHARS, max_size=4), c, max_size=3)),
+                                    max_leaves=6)})
 cells = st.lists(element, max_size=4).map(repr)
 
 
