@@ -24,13 +24,13 @@ from cinespark.llm.rows import add_text_columns
 from cinespark.plans.inputs import reliable_checkpoint
 
 #: Labelled documents to learn from, for each label.
-SAMPLE_DOCS = 8_000
+SAMPLE_DOCS = 20_000
 #: Words that the model weighs, besides the group names.
-KEPT_WORDS = 2_000
+KEPT_WORDS = 500
 MIN_DOCS = 4
-RIDGE = 2.0
+RIDGE = 0.1
 SWAP_PENALTY = 5.0
-STEPS = 400
+STEPS = 600
 
 #: Names that are swapped for one another, by language and kind.
 IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
