@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinespark.llm.rows import add_text_columns
+from cinespark.llm.rows import add_text_columns, keep_texts
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 64 << 20
@@ -168,8 +168,12 @@ def items_digest(items: F.Column) -> F.Column:
     return F.sha2(F.array_join(items, ","), 256)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                      text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a window of a benchmark item."""
-    marked = find_benchmark_passages(docs.withColumn("__body", F.col("text")), benchmark, window_words, text="__body",
-                                     keep=docs.columns)
-    return marked.where("n_hit = 0").select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(_load_items(benchmark, item_id, item_text, window_words)[1])
+
+    def make():
+        scanner = _Scanner(shared.value)
+        return lambda texts: [not scanner.scan(t)[1] for t in texts]
+    return keep_texts(docs, make, text)

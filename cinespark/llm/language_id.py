@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinespark.llm.rows import add_text_columns
+from cinespark.llm.rows import add_text_columns, keep_texts
 
 UNKNOWN = "und"
 #: Labelled documents to learn from, for each language.
@@ -120,6 +120,32 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageModel(languages, _log_frequencies(known, languages), grams)
 
 
+class _Identifier:
+    """Languages of texts; remembers the scores of recent words."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.cache: dict[str, np.ndarray] = {}
+
+    def _scores(self, word: str) -> np.ndarray:
+        found = self.cache.get(word)
+        if found is None:
+            if len(self.cache) >= CACHED_WORDS:
+                self.cache.clear()
+            found = self.cache[word] = self.model.word_scores(word)
+        return found
+
+    def __call__(self, text: str | None) -> tuple[str, float]:
+        words = Counter(words_of(text))
+        if not words or not self.model.languages:
+            return UNKNOWN, 0.0
+        times = np.fromiter(words.values(), float, len(words))
+        total = times @ np.array([self._scores(w) for w in words])
+        total *= min(1.0, EVIDENCE_WORDS / times.sum())
+        best = int(np.argmax(total))
+        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                       keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the share of belief in it (0 to 1).
@@ -130,33 +156,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        own: LanguageModel = shared.value
-        cache: dict[str, np.ndarray] = {}
-
-        def scores(word: str) -> np.ndarray:
-            found = cache.get(word)
-            if found is None:
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                found = cache[word] = own.word_scores(word)
-            return found
-
-        def values(texts):
-            names, beliefs = [], []
-            for t in texts:
-                words = Counter(words_of(t))
-                if not words or not own.languages:
-                    names.append(UNKNOWN)
-                    beliefs.append(0.0)
-                    continue
-                times = np.fromiter(words.values(), float, len(words))
-                total = times @ np.array([scores(w) for w in words])
-                total *= min(1.0, EVIDENCE_WORDS / times.sum())
-                best = int(np.argmax(total))
-                names.append(own.languages[best])
-                beliefs.append(float(1 / np.exp(total - total[best]).sum()))
-            return [names, beliefs]
-        return values
+        identify = _Identifier(shared.value)
+        return lambda texts: [list(x) for x in zip(*map(identify, texts))] or [[], []]
 
     return add_text_columns(docs, make, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())],
                             text, keep)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text: str = "text") -> DataFrame:
+    """``docs`` without those whose language can't be told, or is believed in less than ``least_score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def make():
+        identify = _Identifier(shared.value)
+        return lambda texts: [name != UNKNOWN and score >= least_score for name, score in map(identify, texts)]
+
+    return keep_texts(docs, make, text)

@@ -39,3 +39,18 @@ def add_text_columns(df: DataFrame, make: Callable[[], Callable[[Iterable[str |
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.names)
 
     return needed.mapInArrow(run, schema)
+
+
+def keep_texts(df: DataFrame, make: Callable[[], Callable[[Iterable[str | None]], list[bool]]], text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text passes. ``make`` runs once per task and returns the function that
+    says for a list of texts which ones do."""
+    at = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                yield part.filter(pa.array(passes(part.column(at).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

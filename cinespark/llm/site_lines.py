@@ -42,20 +42,19 @@ def boilerplate_lines(spark: SparkSession, docs: DataFrame, site: str = "source"
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, site: str = "source", text: str = "text",
-                     max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``docs`` with boilerplate lines cut out of the text, and ``lines_dropped`` (long).
+                     max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, count: str | None = "lines_dropped") -> DataFrame:
+    """``docs`` with boilerplate lines cut out of the text, and how many in the column named by ``count``.
 
     Every row stays, also one that loses all its lines (its text is then empty). A null text
     stays null; rows without a site form one site. The other lines keep their order and blanks.
     """
     found = reliable_checkpoint(spark, boilerplate_lines(spark, docs, site, text, max_ratio, min_pages))
-    kept_columns = [c for c in docs.columns if c != "lines_dropped"]
-    marked = docs.select(*kept_columns).join(found.select(F.col("site").alias("__site"), F.col("lines").alias("__lines")),
-                                             docs[site].eqNullSafe(F.col("__site")), "left")
+    columns = [c for c in docs.columns if c != count]
+    marked = docs.select(*columns).join(found.select(F.col("site").alias("__site"), F.col("lines").alias("__lines")),
+                                        docs[site].eqNullSafe(F.col("__site")), "left")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("__lines", _line_key(x)))
     marked = marked.withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept))
-    return marked.select(
-        *[F.when(F.col("__kept").isNull(), F.col(text)).otherwise(F.array_join("__kept", "\n")).alias(text)
-          if c == text else F.col(c) for c in kept_columns],
-        F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)).cast("long").alias("lines_dropped"))
+    new = F.when(F.col("__kept").isNull(), F.col(text)).otherwise(F.array_join("__kept", "\n")).alias(text)
+    dropped = F.coalesce(F.size(lines) - F.when(F.col("__kept").isNotNull(), F.size("__kept")), F.lit(0)).cast("long")
+    return marked.select(*[new if c == text else F.col(c) for c in columns], *([dropped.alias(count)] if count else []))
