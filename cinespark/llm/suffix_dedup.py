@@ -36,9 +36,9 @@ SYMBOL = 25
 PIECE = 1 << 19
 #: Fragments of one anchor that are compared in one task; more are dealt out in pairs of blocks.
 GROUP_FRAGMENTS = 4096
-#: Bytes of fragments that are merged at a time, and in one shard.
-MERGE_BYTES = 1 << 21
-SHARD_BYTES = 1 << 19
+#: Bytes of fragments that are merged at a time, and in one shard; small enough for a processor cache.
+MERGE_BYTES = 1 << 17
+SHARD_BYTES = 1 << 16
 
 _BYTE = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = np.random.default_rng(11).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(4) + np.uint64(3)
