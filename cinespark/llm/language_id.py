@@ -11,11 +11,11 @@ number of words and n-grams, so that every worker can hold it.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +29,13 @@ UNKNOWN = "und"
 #: Labelled documents to learn from, for each language.
 SAMPLE_DOCS = 5_000
 #: Words, and n-grams of each length, that the model keeps for each language.
-KEPT_WORDS = 50_000
-KEPT_GRAMS = 10_000
+KEPT_WORDS = 20_000
+KEPT_GRAMS = 5_000
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 #: Texts are trusted this far in words: frequencies aren't independent evidence without end.
 EVIDENCE_WORDS = 20
-CACHED_WORDS = 200_000
+#: Unknown words whose scores a worker remembers.
+RECENT_WORDS = 50_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -52,29 +53,27 @@ def grams_of(word: str, length: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of words, and of n-grams of each length."""
+    """Log frequencies by language: a row of ``scores`` for each known word and n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
 
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def by_grams(self, word: str) -> np.ndarray:
+        """Scores of an unknown word, from the longest n-grams of which any is known."""
         for length in GRAM_LENGTHS:
-            found = [s for g in grams_of(word, length) if (s := self.grams[length].get(g)) is not None]
-            if found:
-                return np.mean(found, axis=0)
+            rows = [r for g in grams_of(word, length) if (r := self.grams.get(g)) is not None]
+            if rows:
+                return self.scores[rows].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
-def _log_frequencies(counts: dict[str, dict[str, int]], languages: list[str]) -> dict[str, np.ndarray]:
-    """For each key, its log share of each language's total; absent ones count as half a time."""
-    totals = [sum(counts[lang].values()) for lang in languages]
-    keys = {k for lang in languages for k in counts[lang]}
-    return {k: np.array([math.log((counts[lang].get(k, 0) + 0.5) / (total + 0.5 * len(keys)))
-                         for lang, total in zip(languages, totals)]) for k in keys}
+def _log_frequencies(counts: dict[str, dict[str, int]], languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """Keys, and for each its log share of each language's total; absent ones count as half a time."""
+    keys = sorted({k for lang in languages for k in counts[lang]})
+    times = np.array([[counts[lang].get(k, 0) for lang in languages] for k in keys], np.float32).reshape(-1, len(languages))
+    return keys, np.log((times + 0.5) / (times.sum(axis=0) + 0.5 * len(keys) + 1e-9))
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
@@ -108,40 +107,49 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     words: dict[str, dict[str, int]] = {name: {} for name in languages}
     for name, word, n in top.select("lang", "word", "n").collect():
         words[name][word] = n
-    grams = {}
+    known, scores = _log_frequencies({name: {w: n for w, n in own.items() if n > 1} for name, own in words.items()}, languages)
+    rows, grams = [scores], {}
     for length in GRAM_LENGTHS:
         own = {name: Counter() for name in languages}
         for name in languages:
             for word, n in words[name].items():
                 for gram in grams_of(word, length):
                     own[name][gram] += n
-        grams[length] = _log_frequencies({name: dict(c.most_common(KEPT_GRAMS)) for name, c in own.items()}, languages)
-    known = {name: {w: n for w, n in own.items() if n > 1} for name, own in words.items()}
-    return LanguageModel(languages, _log_frequencies(known, languages), grams)
+        keys, scores = _log_frequencies({name: dict(c.most_common(KEPT_GRAMS)) for name, c in own.items()}, languages)
+        grams |= {k: sum(map(len, rows)) + i for i, k in enumerate(keys)}
+        rows.append(scores)
+    return LanguageModel(languages, {w: k for k, w in enumerate(known)}, grams, np.concatenate(rows).astype(np.float32))
 
 
 class _Identifier:
-    """Languages of texts; remembers the scores of recent words."""
+    """Languages of texts; keeps the scores of recent unknown words behind those of the known ones."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.cache: dict[str, np.ndarray] = {}
+        self.first = len(model.words)
+        self.recent: dict[str, int] = {}
+        self.scores = np.concatenate([model.scores[:self.first], np.zeros((RECENT_WORDS, len(model.languages)), np.float32)])
 
-    def _scores(self, word: str) -> np.ndarray:
-        found = self.cache.get(word)
-        if found is None:
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            found = self.cache[word] = self.model.word_scores(word)
-        return found
+    def _row(self, word: str) -> int:
+        row = self.recent.get(word)
+        if row is None:
+            row = self.recent[word] = self.first + len(self.recent)
+            self.scores[row] = self.model.by_grams(word)
+        return row
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         words = Counter(words_of(text))
         if not words or not self.model.languages:
             return UNKNOWN, 0.0
-        times = np.fromiter(words.values(), float, len(words))
-        total = times @ np.array([self._scores(w) for w in words])
-        total *= min(1.0, EVIDENCE_WORDS / times.sum())
+        known, total, n = self.model.words, np.zeros(len(self.model.languages)), 0
+        counted = iter(words.items())
+        while part := list(islice(counted, RECENT_WORDS)):
+            if len(self.recent) + len(part) > RECENT_WORDS:
+                self.recent.clear()
+            rows = [row if (row := known.get(w)) is not None else self._row(w) for w, _ in part]
+            times = np.array([k for _, k in part], float)
+            total, n = total + times @ self.scores[rows], n + times.sum()
+        total *= min(1.0, EVIDENCE_WORDS / n)
         best = int(np.argmax(total))
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
