@@ -142,7 +142,7 @@ def link_embeddings(spark: SparkSession, vectors: DataFrame, threshold: float =
     of others but give no component_id.
     """
     own = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).alias("embedding"))
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     valid = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     distinct = reliable_checkpoint(spark, own.where(valid).groupBy("embedding").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("times")).where("first_id is not null"))

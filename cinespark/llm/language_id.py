@@ -72,7 +72,7 @@ class LanguageModel:
 def _log_frequencies(counts: dict[str, dict[str, int]], languages: list[str]) -> tuple[list[str], np.ndarray]:
     """Keys, and for each its log share of each language's total; absent ones count as half a time."""
     keys = sorted({k for lang in languages for k in counts[lang]})
-    times = np.array([[counts[lang].get(k, 0) for lang in languages] for k in keys], np.float32).reshape(-1, len(languages))
+    times = np.array([[counts[lang].get(k, 0) for lang in languages] for k in keys], np.float32).reshape(len(keys), len(languages))
     return keys, np.log((times + 0.5) / (times.sum(axis=0) + 0.5 * len(keys) + 1e-9))
 
 

@@ -60,8 +60,8 @@ def normalised_sentences(text: F.Column) -> F.Column:
     the end. Sentences without letters and digits are dropped.
     """
     # The cut leaves signs and dots at the ends, which the second pattern turns into blanks.
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+|\.(?![0-9])", " "))
-    squeezed = lambda s: F.regexp_replace(plain(s), " +", " ")
+    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+|\.(?![0-9])", " "))
+    squeezed = lambda s: F.regexp_replace(plain(s), " +", " ")
     return F.filter(F.transform(F.split(text, r"[\n\r]+|(?<=[.!?:;])\s+"), squeezed), lambda s: s != "")
 
 

@@ -2,8 +2,8 @@
 
 A logistic regression over the words of a text. Besides fitting the labels, it is
 penalised for counterfactual changes: in every labelled text that names a group of
-people, the name is swapped for others, and the squared change of the score is added
-to the loss. A group that happens to be named in toxic texts thus gains no weight of
+people, the name is swapped for others and for no name at all, and the squared change of
+the score is added to the loss. A group that happens to be named in toxic texts thus gains no weight of
 its own, and neutral mentions aren't flagged.
 
 The model learns from a bounded sample of labelled documents. Words are chosen by how
@@ -58,15 +58,18 @@ class ToxicityModel:
 
 
 def _swaps(rows: list[list[int]], number: dict[str, int], groups: tuple[tuple[str, ...], ...]) -> np.ndarray:
-    """(word taken out, word put in) for each swap of a group name in a labelled text."""
-    others = {number[t]: [number[o] for o in group if o != t] for group in groups for t in group}
+    """(word taken out, word put in) for each swap of a group name in a labelled text; 0 is no word."""
+    others = {number[t]: [0, *(number[o] for o in group if o != t)] for group in groups for t in group}
     pairs = [(w, o) for row in rows for w in row if w in others for o in others[w] if o not in row]
     return np.array(pairs, np.int64).reshape(-1, 2)
 
 
 def train_weights(rows: list[list[int]], labels: np.ndarray, n_words: int, swaps: np.ndarray,
                   ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY, steps: int = STEPS) -> tuple[np.ndarray, float]:
-    """Minimises log loss + ridge + squared score changes by accelerated gradient descent."""
+    """Minimises log loss + ridge + squared score changes by accelerated gradient descent.
+
+    Word 0 stands for no word and keeps the weight 0.
+    """
     doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     word = np.array([w for r in rows for w in r], np.int64)
     n = max(1, len(rows))
@@ -84,6 +87,7 @@ def train_weights(rows: list[list[int]], labels: np.ndarray, n_words: int, swaps
         slope = (np.bincount(word, miss[doc], minlength=n_words) + ridge * w_ahead
                  + swap_penalty * (np.bincount(swaps[:, 0], change, minlength=n_words)
                                    - np.bincount(swaps[:, 1], change, minlength=n_words))) / n
+        slope[0] = 0
         new_w, new_b = w_ahead - slope / curve / 2, b_ahead - miss.sum() / n
         new_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
         w_ahead = new_w + (pace - 1) / new_pace * (new_w - w)
@@ -121,7 +125,7 @@ def fit_toxicity_model(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     spread = F.sqrt(F.col("with_toxic") + F.col("with_clean")) / max(1, sum(sizes.values()))
     best = counted.where(F.col("with_toxic") + F.col("with_clean") >= MIN_DOCS).orderBy(
         F.desc(F.abs(share) / spread), "word").limit(KEPT_WORDS)
-    words = sorted({r["word"] for r in best.collect()} | {t for g in groups for t in g})
+    words = ["", *sorted({r["word"] for r in best.collect()} | {t for g in groups for t in g})]
     number = {w: k for k, w in enumerate(words)}
 
     known = F.array(*[F.lit(w) for w in words])
