@@ -293,3 +293,19 @@ SELECT year, CAST(rank AS INTEGER) AS rank, movieId, ratings, mean_rating FROM (
         FROM ratings WHERE rating IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 10
 """
+
+
+USER_RATING_BIAS_SQL = """
+WITH r AS (SELECT * FROM ratings UNION ALL SELECT * FROM ratings_small),
+m AS (SELECT movieId, avg(rating) AS mean FROM r GROUP BY movieId)
+SELECT r.userId, avg(r.rating - m.mean) AS rating_bias FROM r JOIN m USING (movieId) GROUP BY r.userId
+"""
+
+
+def user_rating_bias(ratings: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per user, the mean of their ratings less each rated movie's mean (``average_rating`` of ``stats``).
+
+    Positive for users who rate higher than others do; NULL for those without a rating value.
+    """
+    return (ratings.select("userId", "movieId", "rating").join(stats.select("movieId", "average_rating"), "movieId")
+            .groupBy("userId").agg(F.avg(F.col("rating") - F.col("average_rating")).alias("rating_bias")))

@@ -13,15 +13,15 @@ partial limit runs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinespark.functions.ids import parse_digits
 from cinespark.functions.like import ascii_fold, like_regex
 
 CATALOG_ORDER = ["movieId", "title", "genres"]
-# Broadcast the distinct genre texts only while they stay this small.
-MAX_BROADCAST_GENRE_TEXTS = 200_000
+# Characters of a pattern's longest literal run that a text must hold to be compared with it.
+PIECE = 3
 
 
 def strip_text(c):
@@ -49,11 +49,18 @@ def catalog_counts(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy(*CATALOG_ORDER).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _genre_texts(counts: DataFrame) -> DataFrame:
-    texts = counts.select("genres").distinct().select("genres", ascii_fold(F.col("genres")).alias("_folded"))
-    if texts.count() <= MAX_BROADCAST_GENRE_TEXTS:
-        return F.broadcast(texts)
-    return texts
+def _pattern_piece(pattern: Column) -> Column:
+    """The start of a LIKE pattern's longest run without wildcards; empty if it has only wildcards."""
+    runs = F.transform(F.split(ascii_fold(pattern), "[%_]"), lambda r: F.struct(F.length(r).alias("n"), r.alias("run")))
+    return F.substring(F.array_max(runs)["run"], 1, PIECE)
+
+
+def _text_pieces(folded: Column) -> Column:
+    """All pieces by which patterns look for a text: its substrings up to PIECE characters, and the empty one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(folded), F.lit(1)))
+    at_start = F.transform(starts, lambda at: F.transform(
+        F.sequence(F.lit(0), F.lit(PIECE)), lambda n: F.substring(folded, at, n)))
+    return F.array_distinct(F.flatten(at_start))
 
 
 def match_patterns(patterns: DataFrame, counts: DataFrame, k: int) -> DataFrame:
@@ -61,15 +68,18 @@ def match_patterns(patterns: DataFrame, counts: DataFrame, k: int) -> DataFrame:
 
     Returns pattern, movieId, title, genres, n. The first k rows of the catalog
     (counting multiplicity) matching a pattern always lie within its first k
-    distinct matching rows.
+    distinct matching rows, and those within the first k rows of their genre texts.
+    Patterns and texts meet by an equi-join on a short piece that both hold.
     """
     pats = (patterns.where(F.col("pattern").isNotNull()).select("pattern").distinct()
-            .select("pattern", like_regex(F.col("pattern")).alias("_rx")))
-    texts = _genre_texts(counts)
-    hits = pats.join(texts, F.rlike(F.col("_folded"), F.col("_rx"))).select("pattern", "genres")
-    rows = hits.join(counts, "genres")
+            .select("pattern", like_regex(F.col("pattern")).alias("_rx"), _pattern_piece(F.col("pattern")).alias("_piece")))
+    texts = (counts.select("genres").distinct().select("genres", ascii_fold(F.col("genres")).alias("_folded"))
+             .select("genres", "_folded", F.explode(_text_pieces(F.col("_folded"))).alias("_piece")))
+    hits = pats.join(texts, "_piece").where(F.rlike(F.col("_folded"), F.col("_rx"))).select("pattern", "genres")
+    of_text = Window.partitionBy("genres").orderBy("movieId", "title")
+    firsts = counts.withColumn("_t", F.row_number().over(of_text)).where(F.col("_t") <= k).drop("_t")
     w = Window.partitionBy("pattern").orderBy(*CATALOG_ORDER)
-    return (rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    return (hits.join(firsts, "genres").withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
             .select("pattern", *CATALOG_ORDER, "n"))
 
 

@@ -50,8 +50,11 @@ def document_text(weights=DOCUMENT_WEIGHTS) -> F.Column:
 
 
 def doc_key() -> F.Column:
-    """A deterministic key of a feature-export row: distinct rows get distinct keys."""
-    return F.xxhash64(*[F.col(c) for c in FEATURE_COLUMNS])
+    """A deterministic key of a feature-export row: distinct rows get distinct keys.
+
+    The hash skips NULLs, so each column brings along whether it is one.
+    """
+    return F.xxhash64(*[part for c in FEATURE_COLUMNS for part in (F.col(c), F.col(c).isNull())])
 
 
 def documents(export: DataFrame, weights=DOCUMENT_WEIGHTS, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:

@@ -19,7 +19,7 @@ from cinespark.operators import normalize as N
 from cinespark.operators import quality as QL
 from cinespark.operators import ratings as R
 from cinespark.operators import tfidf as TF
-from cinespark.plans.inputs import Inputs
+from cinespark.plans.inputs import Inputs, reliable_checkpoint
 from cinespark.session import source_tag, table_path
 from cinespark.sources import export_csv as X
 from cinespark.sources.raw import read_table
@@ -302,6 +302,12 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.user_activity_summary(read_table(spark, base_dir, "ratings"))
 
 
+def user_rating_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    # Stored, so that the join can split or broadcast: one movie may hold a large share of all ratings.
+    return A.user_rating_bias(inputs.ratings_both, reliable_checkpoint(spark, inputs.stats))
+
+
 def movie_rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.movie_rating_histogram(read_table(spark, base_dir, "ratings"))
 

@@ -1,8 +1,8 @@
 """Session helpers: defaults for a local session, and where jobs write.
 
 Jobs never invent storage locations on their own. Tables go under the folder
-named by the session setting ``cinespark.output.dir``; when it is unset they go
-under ``spark.sql.warehouse.dir``, which on a cluster is shared storage.
+named by the setting ``spark.cinespark.output.dir``; when it is unset they go
+under ``spark.sql.warehouse.dir``. On a cluster, either must be shared storage.
 Checkpoints go to the folder the cluster names in ``spark.checkpoint.dir``;
 only when that is unset (local runs, tests) do we set one of our own.
 """
@@ -14,7 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "cinespark.output.dir"
+OUTPUT_DIR_KEY = "spark.cinespark.output.dir"
+#: The same setting for code that sets it on a session; spark-submit passes on only names that start with "spark.".
+SESSION_OUTPUT_DIR_KEY = "cinespark.output.dir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -42,11 +44,16 @@ def local_session(app: str = "cinespark", cores: int = 8, shuffle_partitions: in
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables."""
-    configured = spark.conf.get(OUTPUT_DIR_KEY, None)
-    if configured:
-        return configured
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return posixpath.join(warehouse, "cinespark")
+    root = spark.conf.get(OUTPUT_DIR_KEY, None) or spark.conf.get(SESSION_OUTPUT_DIR_KEY, None) or posixpath.join(
+        spark.conf.get("spark.sql.warehouse.dir"), "cinespark")
+    check_shared(root, spark.sparkContext.master)
+    return root
+
+
+def check_shared(folder: str, master: str) -> None:
+    """Refuses a folder that is named as local to each machine when the session runs on several."""
+    if folder.startswith("file:") and not master.startswith("local"):
+        raise ValueError(f"{folder} is local to each machine; set {OUTPUT_DIR_KEY} to a folder that all of them share")
 
 
 def table_path(spark: SparkSession, name: str) -> str:

@@ -56,6 +56,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_location(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over ``<base_dir>/<name>.parquet``, be it one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_location(base_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if files.getFileStatus(path).isDirectory():
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table_location(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
 class RawTables:
     """Lazy access to the raw tables of one folder; each table is read once per plan."""
 
