@@ -87,8 +87,8 @@ NORMALIZED_METADATA_COLUMNS = [
 ]
 
 
-def normalize_metadata(movies_metadata: DataFrame) -> DataFrame:
-    """Flatten nested cells to text and type the id; one output row per input row."""
+def normalize_metadata(movies_metadata: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Flatten nested cells to text and type the id; one output row per input row, with the columns in ``keep`` first."""
     replaced = {
         "tmdbId": parse_id(F.col("id")),
         "imdbId": F.col("imdb_id"),
@@ -97,7 +97,7 @@ def normalize_metadata(movies_metadata: DataFrame) -> DataFrame:
     for c in NAME_LIST_COLUMNS:
         replaced[c] = F.array_join(names_of_list(c), ", ")
     return movies_metadata.select(
-        *[(replaced[c] if c in replaced else F.col(c)).alias(c) for c in NORMALIZED_METADATA_COLUMNS]
+        *(keep or []), *[(replaced[c] if c in replaced else F.col(c)).alias(c) for c in NORMALIZED_METADATA_COLUMNS]
     )
 
 

@@ -21,14 +21,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, quote_all: bool = False) -> str:
     """CSV with a header; doubled quotes inside quoted fields; text kept exactly (no trimming).
 
     Written in parallel unless one file is asked for, which serialises the last stage.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", "true").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("quoteAll", quote_all).option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
     return path
 
