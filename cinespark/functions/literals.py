@@ -11,7 +11,8 @@ regex pass inside the JVM; no Python and no per-token arrays.
 A cell is undecodable when it is NULL, blank, has an unterminated string,
 uses words that are JSON but not Python (``null``, ``true``, ``NaN``…), does
 not have the expected outer shape (``[...]`` for lists, ``{...}`` for dicts),
-or is rejected by the JSON reader (cut off, tuples, trailing commas).
+or is rejected by the JSON reader (cut off, tuples).
+A list may hold other values beside dicts, and a comma after its last element.
 A cell that already holds the marker characters \\u0001/\\u0002 is rejected too.
 """
 
@@ -52,6 +53,11 @@ _OPEN, _CLOSE = "\u0001", "\u0002"
 # backslash is invalid either way, so the rewrite can run over the whole cell.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 
+# A comma between a value and a closing bracket; the longer pattern copies all else,
+# strings included, and drops it.
+_LAST_COMMA = r"(?<![\[{,\s])\s{0,64}+,\s*+[\]}]"
+_DROP_LAST_COMMA = rf"""(?s)((?:{_STRING}|[^'",]++|,(?!\s*+[\]}}])|(?<=[\[{{,]),|(?<=[\[{{,]\s),){{1,64}}+)|,"""
+
 JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowSingleQuotes": "true"}
 
 
@@ -67,7 +73,8 @@ def literal_as_json(cell: Column) -> Column:
     a NUL character that the JSON reader rejects. Every step refers to the
     previous one exactly once, so the expression stays linear in size.
     """
-    text = F.when(F.instr(cell, "\\U") > 0, _long_escapes(cell)).otherwise(cell)
+    plain = F.when(cell.rlike(_LAST_COMMA), F.regexp_replace(cell, _DROP_LAST_COMMA, "$1")).otherwise(cell)
+    text = F.when(F.instr(cell, "\\U") > 0, _long_escapes(plain)).otherwise(plain)
     out = F.regexp_replace(text, _MARK_WORDS, f"$1{_OPEN}$2{_CLOSE}")
     out = _literal_replace(out, f"{_OPEN}{_CLOSE}", "")
     out = _literal_replace(out, f"{_OPEN}None{_CLOSE}", "null")
@@ -110,8 +117,14 @@ def decode_list(cell: Column | str, element: T.DataType) -> Column:
     """List-literal cell → array<element>; NULL when undecodable or not a list."""
     if isinstance(cell, str):
         return _memo(("list", cell, element.simpleString()), lambda: decode_list(F.col(cell), element))
-    schema = T.ArrayType(element, True)
-    return F.when(_shape(cell, "[", "]"), F.from_json(literal_as_json(cell), schema, JSON_OPTIONS))
+    json = literal_as_json(cell)
+    decoded = F.from_json(json, T.ArrayType(element, True), JSON_OPTIONS)
+    if isinstance(element, T.StructType):
+        # The reader gives up on a list with other elements than dicts; those are then NULL.
+        texts = F.from_json(json, T.ArrayType(T.StringType(), True), JSON_OPTIONS)
+        own = F.transform(texts, lambda e: F.when(e.startswith("{"), F.from_json(e, element, JSON_OPTIONS)))
+        decoded = F.coalesce(decoded, own)
+    return F.when(_shape(cell, "[", "]"), decoded)
 
 
 def decode_dict(cell: Column | str, fields: T.StructType) -> Column:

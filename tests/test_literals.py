@@ -130,6 +130,22 @@ def test_metadata_matches_python(spark, data_dir):
         assert got == expected
 
 
+def test_mixed_lists_and_last_commas(spark):
+    # Made-up cells: other elements than dicts keep a row without fields; a comma may follow the last element.
+    cells = {
+        "[{'id': 1, 'name': 'Drama'}, 5]": [(1, "Drama"), (None, None)],
+        "[None, {'id': 2, 'name': 'a'}, 'x', [1]]": [(None, None), (2, "a"), (None, None), (None, None)],
+        "[{'id': 3, 'name': 'b, ]', 'x': [1, 2,],}, ]": [(3, "b, ]")],
+        "[{'id': 4, 'name': \"c,}\"},\n]": [(4, "c,}")],
+        "[,]": [], "[{'id': 5, 'name': 'd'},,]": [], "[{'id': 6, 'name': 'e'}, , ]": [], "[{,}]": [], "[ , ]": [],
+    }
+    got = collections.defaultdict(list)
+    for r in spark_rows(spark, list(cells)):
+        got[r.tmdbId].append((r.keyword_id, r.keyword_name))
+    for i, (cell, want) in enumerate(cells.items()):
+        assert got.get(i, []) == want, cell
+
+
 def test_any_list_counts_as_decoded(spark):
     # Made-up cells: lists of non-dict elements are lists; a lone dict, a cut cell and NULL are not.
     rows = [(1, "[1, 2]", "[]"), (2, "[{'a': 1}, 2, 'x', None]", "{'id': 1}"), (3, "[{'a': 1", None)]
