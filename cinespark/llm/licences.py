@@ -1,7 +1,7 @@
 """Recognises licence statements by their sentences.
 
-A document is cut into sentences, each normalised and looked up among the known
-licence sentences. A licence rule is an ordered sequence of such sentence
+A document is normalised and cut into sentences, which are looked up among the known
+licence sentences, also where they are wrapped over several lines. A licence rule is an ordered sequence of such sentence
 identifiers. It matches where the document's known sentences hold that sequence
 without another known one in between; sentences that belong to no licence don't
 interrupt it.
@@ -9,27 +9,47 @@ interrupt it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Licence name -> its rules, each a sequence of whole sentences.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.",
+)
+_BSD_DISCLAIMER = ("... \"as is\" and any express or implied warranties, including, but not limited to, the implied warranties "
+                   "of merchantability and fitness for a particular purpose are disclaimed.")
+
+#: Licence name -> its rules, each a sequence of sentences. One that starts with "..." may begin
+#: within a sentence of the text, after words that differ from notice to notice, such as a holder's name.
 LICENCE_RULES: dict[str, tuple[tuple[str, ...], ...]] = {
     "Apache-2.0": (
         ("Licensed under the Apache License, Version 2.0.",),
         ("Licensed under the Apache License, Version 2.0 (the \"License\").",
          "You may not use this file except in compliance with the License."),
+        ("Apache License Version 2.0, January 2004",),
     ),
     "MIT": (
         ("Released under the MIT License.",),
         ("Licensed under the MIT License.",),
         ("The above copyright notice and this permission notice shall be included in all copies or substantial "
          "portions of the Software.", "The Software is provided \"as is\", without warranty of any kind."),
+        ("The above copyright notice and this permission notice shall be included in all copies or substantial "
+         "portions of the Software.",
+         "The Software is provided \"as is\", without warranty of any kind, express or implied, including but not limited "
+         "to the warranties of merchantability, fitness for a particular purpose and noninfringement."),
     ),
     "GPL-3.0": (
         ("This work is licensed under the GNU General Public License, version 3.",),
-        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-         "option) any later version.",),
+        # Programs put their own name before "is free software:".
+        ("You can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+         "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",),
+        ("GNU General Public License Version 3, 29 June 2007",),
     ),
     "CC-BY-NC-4.0": (
         ("Licensed under CC BY-NC 4.0.",),
@@ -43,26 +63,33 @@ LICENCE_RULES: dict[str, tuple[tuple[str, ...], ...]] = {
         ("Licensed under CC BY-SA 4.0.",),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
     ),
+    "BSD-2-Clause": ((*_BSD_CONDITIONS, _BSD_DISCLAIMER),),
     "BSD-3-Clause": (
-        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-         "the following conditions are met.",
-         "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-         "following disclaimer.",),
+        (*_BSD_CONDITIONS, "... be used to endorse or promote products derived from this software without specific prior "
+                           "written permission."),
     ),
 }
 
 
-def normalised_sentences(text: F.Column) -> F.Column:
-    """Sentences of a text, in order: lower case, with one blank for each run of other signs
-    than letters, digits and the dots within numbers.
+def marked_sentences(text: F.Column) -> F.Column:
+    """The text in lower case, with one sign between words: a blank, a line break, or ``|`` where a
+    sentence surely ends. Only letters, digits and the dots within numbers are kept.
 
-    A sentence ends at a line break, or at ``.``, ``!``, ``?``, ``:`` or ``;`` before a blank or
-    the end. Sentences without letters and digits are dropped.
+    A sentence ends at ``.``, ``!``, ``?``, ``:`` or ``;`` before a blank or the end, and at a line
+    without letters and digits. At other line breaks it may end or go on, as in wrapped paragraphs.
     """
-    # The cut leaves signs and dots at the ends, which the second pattern turns into blanks.
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+|\.(?![0-9])", " "))
-    squeezed = lambda s: F.regexp_replace(plain(s), " +", " ")
-    return F.filter(F.transform(F.split(text, r"[\n\r]+|(?<=[.!?:;])\s+"), squeezed), lambda s: s != "")
+    marked = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
+    marked = F.regexp_replace(marked, r"[^\p{L}\p{N}\n.!?:;]+|[!?:;](?=[\p{L}\p{N}])|\.(?=\p{L})", " ")
+    marked = F.regexp_replace(marked, r"[.!?:;]+(?=[ \n]|$)[ \n]*|\n *\n[ \n]*", "|")
+    return F.regexp_replace(marked, r" +(?=[ \n|])|(?<=[\n|]) +", "")
+
+
+def _known_sentences(rules: list[tuple[str, bool]]) -> str:
+    """Pattern that finds whole sentences, given as (words, whether it may begin within one)."""
+    # Longer ones first: the start of a wrapped sentence can be a known sentence too.
+    words = lambda within: "|".join(re.escape(s).replace("\\ ", "[ \\n]") for s, w in sorted(
+        rules, key=lambda r: (-len(r[0]), r)) if w == within) or "(?!)"
+    return rf"(?:(?<![^|\n])(?:{words(False)})|(?<![^|\n ])(?:{words(True)}))(?![^|\n])"
 
 
 def recognise_licences(docs: DataFrame, rules: dict[str, tuple[tuple[str, ...], ...]] | None = None,
@@ -76,17 +103,20 @@ def recognise_licences(docs: DataFrame, rules: dict[str, tuple[tuple[str, ...],
     rules = LICENCE_RULES if rules is None else rules
     spark = docs.sparkSession
     sentences = sorted({s for sequences in rules.values() for sequence in sequences for s in sequence})
-    normal = spark.range(1).select(*[F.array_join(normalised_sentences(F.lit(s)), " ").alias(f"s{k}")
-                                     for k, s in enumerate(sentences)]).first()
-    number = dict(zip(sentences, normal))
-    ids = {s: str(k) for k, s in enumerate(sorted(set(number.values())))}
+    marked = spark.range(1).select(*[marked_sentences(F.lit(s)).alias(f"s{k}") for k, s in enumerate(sentences)]).first()
+    # A rule's sentence may itself be cut, as after a colon. Only its first piece can begin within another sentence.
+    pieces = {s: [p.strip() for p in m.replace("\n", " ").split("|") if p.strip()] for s, m in zip(sentences, marked)}
+    ids = {p: str(k) for k, p in enumerate(sorted({p for found in pieces.values() for p in found}))}
+    pattern = _known_sentences(list({(p, k == 0 and s.startswith("...")) for s, found in pieces.items()
+                                     for k, p in enumerate(found)}))
     known = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])
-    patterns = F.array(*[F.struct(F.lit("," + "".join(f"{ids[number[s]]}," for s in sequence)).alias("ids"),
+    patterns = F.array(*[F.struct(F.lit("," + "".join(f"{ids[p]}," for s in sequence for p in pieces[s])).alias("ids"),
                                   F.lit(name).alias("name"))
                          for name, sequences in sorted(rules.items()) for sequence in sequences])
 
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("licences", "licence_sentences")]
-    found = F.filter(F.transform(normalised_sentences(F.col(text)), lambda s: known[s]), lambda k: k.isNotNull())
+    found = F.transform(F.regexp_extract_all(marked_sentences(F.col(text)), F.lit(pattern), F.lit(0)),
+                        lambda s: known[F.translate(s, "\n", " ")])
     marked = docs.select(*kept, F.coalesce(found, F.array().cast("array<string>")).alias("__ids"))
     # A comma on both sides of each id keeps 1 from matching within 11.
     held = F.concat(F.lit(","), F.array_join("__ids", ","), F.lit(","))
