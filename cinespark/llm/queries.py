@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def site_boilerplate_removal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: its text without the lines that over a tenth of its source's pages share."""
+    """Per document: its text without the lines that over 1% of its source's pages share."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "source", "text")
     return site_lines.drop_boilerplate(spark, docs)
 

@@ -1,4 +1,4 @@
-"""Drops boilerplate lines: those that a large share of a site's pages repeat.
+"""Drops boilerplate lines: those that more of a site's pages repeat than chance explains.
 
 For each site, the pages that hold a line are divided by the site's pages. A line
 above the ratio is dropped from every page of that site. Pages with equal text
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from cinespark.plans.inputs import reliable_checkpoint
 
-MAX_RATIO = 0.1
+#: Pages written independently seldom share a whole line. Even a heading that one page in a
+#: thousand has reaches this ratio and ``MIN_PAGES`` pages by chance in fewer than one site
+#: of a thousand, whatever its size; what does reach both comes from the site's template.
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 
 
