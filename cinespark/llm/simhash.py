@@ -179,6 +179,16 @@ def fingerprint_links(spark: SparkSession, prints: DataFrame, radius: int = RADI
             .mapInArrow(run, "a long, b long"))
 
 
+def _smallest_of_classes(spark: SparkSession, marked: DataFrame, key: F.Column, radius: int) -> DataFrame:
+    """(simhash, smallest): for each fingerprint of ``marked``, the smallest key in its class."""
+    prints = reliable_checkpoint(spark, marked.groupBy("simhash").agg(F.min(key).alias("first")))
+    found = connected_components(spark, fingerprint_links(spark, prints, radius))
+    rooted = reliable_checkpoint(spark, prints.join(found, F.col("simhash") == F.col("node"), "left").select(
+        "simhash", "first", F.coalesce("component", "simhash").alias("root")))
+    smallest = reliable_checkpoint(spark, rooted.groupBy("root").agg(F.min("first").alias("smallest")))
+    return reliable_checkpoint(spark, rooted.join(smallest, "root").select("simhash", "smallest"))
+
+
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id",
                            shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per document: its id, ``simhash``, and ``component_id``, the smallest document id
@@ -189,21 +199,31 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, doc_id: str = "
     of its component are null.
     """
     marked = reliable_checkpoint(spark, with_fingerprint(docs, shingle_words, keep=[doc_id]))
-    prints = reliable_checkpoint(spark, marked.groupBy("simhash").agg(F.min(doc_id).alias("first_id")))
-    found = connected_components(spark, fingerprint_links(spark, prints, radius))
-    rooted = reliable_checkpoint(spark, prints.join(found, F.col("simhash") == F.col("node"), "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("root")))
-    smallest = reliable_checkpoint(spark, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    classes = reliable_checkpoint(spark, rooted.join(smallest, "root").select("simhash", "component_id"))
-    return marked.join(classes, "simhash").select(doc_id, "simhash", "component_id")
+    classes = _smallest_of_classes(spark, marked, F.col(doc_id), radius)
+    return marked.join(classes, "simhash").select(doc_id, "simhash", F.col("smallest").alias("component_id"))
 
 
 def keep_first_of_each(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id",
                        shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: that with the smallest id.
 
-    Of rows that repeat that id, and of null ids where no other id is there, all stay.
+    Documents are told apart by id and text, so an id that occurs with several texts can stay in
+    several classes. A null id comes after all others. Of rows with the same id and text, one stays.
     """
-    classes = near_duplicate_classes(spark, docs, doc_id, shingle_words, radius)
-    gone = classes.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("__gone")).distinct()
-    return docs.join(gone, docs[doc_id] == F.col("__gone"), "left_anti")
+    hashed = docs.withColumn("__hash", F.xxhash64("text"))
+    marked = reliable_checkpoint(spark, with_fingerprint(hashed, shingle_words, keep=[doc_id, "__hash"]))
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col("__hash").alias("hash"))
+    classes = _smallest_of_classes(spark, marked, key, radius)
+    keys = reliable_checkpoint(spark, marked.join(classes, "simhash").groupBy(
+        F.col(doc_id).alias("__id"), F.col("__hash").alias("__of")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_and(key.eqNullSafe(F.col("smallest"))).alias("stays")))
+    same = F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__of"))
+    kept = hashed.join(keys.where(~F.col("stays")).select("__id", "__of"), same, "left_anti")
+    repeated = keys.where(F.col("stays") & (F.col("rows") > 1)).select("__id", "__of")
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    # Rows that differ in other columns only are ordered by those.
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != "text"]))
+    once = (kept.join(repeated, same, "left_semi").groupBy(doc_id, "__hash")
+            .agg(F.min_by(F.struct(*docs.columns), others).alias("row")).select("row.*"))
+    return kept.join(repeated, same, "left_anti").select(*docs.columns).unionByName(once)
