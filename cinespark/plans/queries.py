@@ -384,8 +384,8 @@ def similar_movies(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
         "tmdbId", "rank", "similar_tmdbId", "score")
 
 
-def approx_similar_movies(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """Approximate near neighbours of every document (SimHash candidates, exact rescoring)."""
+def approx_similar_movies(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
+    """For every document, all documents of other movies above a minimum cosine, or the k best of them."""
     from cinespark.operators.similarity import approx_similar_documents
     return approx_similar_documents(Inputs(spark, base_dir).postings, k).select(
         "tmdbId", "rank", "similar_tmdbId", "score")

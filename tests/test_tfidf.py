@@ -10,7 +10,7 @@ import pytest
 from cinespark.functions.text import ENGLISH_STOP_WORDS
 from cinespark.operators import tfidf as TF
 from cinespark.operators.features import features_export
-from cinespark.operators.similarity import approx_similar_documents, similar_documents
+from cinespark.operators.similarity import MIN_SCORE, approx_similar_documents, similar_documents
 from cinespark.plans.inputs import Inputs
 
 WORD = re.compile(r"(?u)\b\w\w+\b")
@@ -200,3 +200,11 @@ def test_approx_neighbours_are_scored_exactly(index):
         found[r.doc_key].add(r.similar_doc)
     recall = sum(len(v & found[k]) for k, v in exact.items()) / sum(len(v) for v in exact.values())
     assert recall >= 0.5, recall
+
+
+def test_near_neighbours_are_all_pairs_above_the_minimum(index):
+    docs, idf, vecs = python_index(index)
+    want = {(a, b) for a, v in vecs.items() for b, u in vecs.items() if docs[a].tmdbId != docs[b].tmdbId
+            and round(sum(x * u.get(t, 0.0) for t, x in v.items()), 6) >= MIN_SCORE}
+    got = [(r.doc_key, r.similar_doc) for r in approx_similar_documents(index.postings, block_docs=60).collect()]
+    assert len(got) == len(want) > 1000 and set(got) == want
