@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinespark.llm import (decontaminate, embedding_links, language_id, licences, mixture, simhash, site_lines,
-                           suffix_dedup, toxicity, url_rules)
+from cinespark.llm import (chat_format, collocations, decontaminate, embedding_links, language_id, licences, mixture,
+                           simhash, site_lines, suffix_dedup, toxicity, url_rules)
 from cinespark.sources.raw import table_location
 
 #: (host, path, action): English pages of example.com are blocked except on www; so are Spanish and French ones under net.
@@ -88,3 +88,19 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the licences that its sentences state."""
     return licences.recognise_licences(_table(spark, base_dir, "documents"), keep=["doc_id"])
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Per conversation of ``rows``: its length as training text, and digests of what that text says and teaches."""
+    formatted = chat_format.format_conversations(rows)
+    said = chat_format.read_back(formatted.withColumn("length", F.length("formatted")), keep=["conv_id", "length"])
+    turns = F.transform("said", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = F.array_join(F.transform("said", lambda t: t["learnt"]), "")  # turns outside the mask are null and skipped
+    return said.select("conv_id", F.size("said").cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                       F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
+                       F.col("length").cast("long").alias("formatted_chars"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words most belong together."""
+    return collocations.collocations(spark, _table(spark, base_dir, "documents"))
