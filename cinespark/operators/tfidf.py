@@ -92,15 +92,22 @@ def _unit_weights(tf: DataFrame, vocab: DataFrame, group: str) -> DataFrame:
     return w.withColumn("weight", F.col("_w") / norm).drop("_w", "idf")
 
 
+def term_counts(terms: F.Column) -> F.Column:
+    """A sorted array of terms as an array of (term, tf): where each run of equal terms starts, and its length."""
+    places = F.sequence(F.lit(0), F.size(terms) - 1)
+    starts = F.filter(places, lambda i: (i == 0) | (F.get(terms, i) != F.get(terms, i - 1)))
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(terms)))
+    counted = F.zip_with(starts, ends, lambda i, end: F.struct(F.get(terms, i).alias("term"), (end - i).cast("long").alias("tf")))
+    return F.when(F.size(terms) > 0, counted)
+
+
 def postings(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """doc_key, tmdbId, term, tf, weight for every term occurring in a document.
 
-    Documents are partitioned by doc_key once; counting terms and normalising
-    per document then reuse that partitioning.
+    Terms are counted within each document's row, so only counted terms are shuffled.
     """
-    per_doc = docs.select("doc_key", "tmdbId", "terms").repartition("doc_key")
-    tf = (per_doc.select("doc_key", "tmdbId", F.explode("terms").alias("term"))
-          .groupBy("doc_key", "tmdbId", "term").agg(F.count(F.lit(1)).alias("tf")))
+    counted = docs.select("doc_key", "tmdbId", F.array_sort("terms").alias("_sorted"))
+    tf = counted.select("doc_key", "tmdbId", F.inline(term_counts(F.col("_sorted"))))
     return _unit_weights(tf, vocab, "doc_key")
 
 
@@ -139,7 +146,7 @@ def content_scores(request_vectors: DataFrame, posting_rows: DataFrame, docs: Da
         "query_id", "tmdbId", "original_title", "score")
 
 
-def _seed(fields: F.Column) -> F.Column:
+def seed_title(fields: F.Column) -> F.Column:
     """The value under the exact key original_title (possibly NULL), else the empty text."""
     return F.when(F.map_contains_key(fields, F.lit("original_title")), fields.getItem("original_title")).otherwise(
         F.lit(""))
@@ -158,7 +165,7 @@ def _zero_fill_candidates(docs: DataFrame, k: int):
     seed. The set has at most 2k rows whatever the corpus size.
     """
     w = Window.partitionBy("original_title").orderBy("doc_key")
-    firsts = (docs.select("doc_key", "original_title", "genres")
+    firsts = (docs.select("doc_key", "original_title")
               .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r"))
     return firsts.orderBy("doc_key").limit(2 * k).collect()
 
@@ -167,30 +174,28 @@ def recommend_content(requests: DataFrame, docs: DataFrame, request_vectors: Dat
                       posting_rows: DataFrame, k: int = 5) -> DataFrame:
     """Per request, the k best documents by cosine excluding the seed title, zero-filled.
 
-    Ties (to 6 decimals) are broken by doc_key, so results are deterministic.
+    Scores every document that shares a term with a request; ``content_search`` scores fewer.
+    """
+    seeds = requests.select("query_id", seed_title(F.col("fields")).alias("_seed"))
+    found = (scores(request_vectors, posting_rows).join(docs.select("doc_key", "original_title"), "doc_key")
+             .join(seeds, "query_id").where(_not_seed(F.col("original_title"), F.col("_seed"))))
+    return best_documents(requests, docs, found.select("query_id", "doc_key", "score"), k)
+
+
+def best_documents(requests: DataFrame, docs: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Per request, the k best of the scores ``found``, filled up with documents that score 0.
+
+    Ties (to 6 decimals) are broken by doc_key, so results are deterministic. Documents are ranked by
+    key and score alone; title and genres are fetched for those that are left.
     """
-    reqs = requests.select("query_id", _seed(F.col("fields")).alias("_seed"))
-    doc_info = docs.select("doc_key", "original_title", "genres")
-    positive = (scores(request_vectors, posting_rows).where(F.col("score") > 0)
-                .join(doc_info, "doc_key").join(reqs, "query_id")
-                .where(_not_seed(F.col("original_title"), F.col("_seed"))))
-    order = [F.round("score", 6).desc(), F.col("doc_key")]
-    w = Window.partitionBy("query_id").orderBy(*order)
-    top_positive = (positive.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-                    .select("query_id", "doc_key", "original_title", "genres", "score"))
-    fill_rows = _zero_fill_candidates(docs, k)
-    fill = F.array(*[F.struct(F.lit(r["doc_key"]).cast("bigint").alias("doc_key"),
-                              F.lit(r["original_title"]).cast("string").alias("original_title"),
-                              F.lit(r["genres"]).cast("string").alias("genres"))
-                     for r in fill_rows]) if fill_rows else F.array().cast(
-        "array<struct<doc_key:bigint,original_title:string,genres:string>>")
-    zeros = (reqs.select("query_id", "_seed", F.inline(fill))
-             .where(_not_seed(F.col("original_title"), F.col("_seed")))
-             .select("query_id", "doc_key", "original_title", "genres", F.lit(0.0).alias("score")))
-    both = (top_positive.unionByName(zeros)
-            .groupBy("query_id", "doc_key")
-            .agg(F.max("score").alias("score"), F.first("original_title").alias("original_title"),
-                 F.first("genres").alias("genres")))
-    ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "original_title",
-                         "genres", F.col("score").alias("cosine_similarity"))
+    w = Window.partitionBy("query_id").orderBy(F.round("score", 6).desc(), "doc_key")
+    top = found.where(F.col("score") > 0).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    fill = _zero_fill_candidates(docs, k)
+    zeros = requests.select("query_id", F.explode(F.filter(
+        F.array(*[F.struct(F.lit(r["doc_key"]).cast("bigint").alias("doc_key"), F.lit(r["original_title"]).alias("title")) for r in fill]),
+        lambda d: _not_seed(d["title"], seed_title(F.col("fields"))))).alias("_d")).select(
+            "query_id", "_d.doc_key", F.lit(0.0).alias("score")) if fill else found.select("query_id", "doc_key", "score").limit(0)
+    ranked = (top.select("query_id", "doc_key", "score").unionByName(zeros).groupBy("query_id", "doc_key").agg(F.max("score").alias("score"))
+              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    return ranked.join(docs.select("doc_key", "original_title", "genres"), "doc_key").select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "original_title", "genres", F.col("score").alias("cosine_similarity"))

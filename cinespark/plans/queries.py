@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinespark.functions.ids import is_id
 from cinespark.operators import analytics as A
 from cinespark.operators import catalog as C
+from cinespark.operators import content_search as CS
 from cinespark.operators import features as FE
 from cinespark.operators import normalize as N
 from cinespark.operators import quality as QL
@@ -222,8 +223,9 @@ def content_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommend_content(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     inp = Inputs(spark, base_dir)
-    return TF.recommend_content(inp.raw.content_requests, inp.documents, inp.request_vectors(),
-                                inp.postings, k)
+    blocked = reliable_checkpoint(spark, CS.blocked_postings(inp.documents, inp.vocabulary))
+    return CS.recommend_content(spark, inp.raw.content_requests, inp.documents, inp.request_vectors(), blocked,
+                                CS.block_bounds(blocked), k)
 
 
 # --- summaries -------------------------------------------------------------------------------
