@@ -81,8 +81,12 @@ def vocabulary(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     n = document_count(docs) if n_docs is None else n_docs
     df = (docs.select(F.explode(F.array_distinct("terms")).alias("term"))
           .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    idf = F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    return df.select("term", "df", idf.alias("idf"))
+    return df.select("term", "df", inverse_frequency(F.lit(n)).alias("idf"))
+
+
+def inverse_frequency(n: F.Column) -> F.Column:
+    """The smoothed idf of a term in ``df`` of n documents."""
+    return F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
 
 
 def _unit_weights(tf: DataFrame, vocab: DataFrame, group: str) -> DataFrame:
@@ -93,21 +97,38 @@ def _unit_weights(tf: DataFrame, vocab: DataFrame, group: str) -> DataFrame:
 
 
 def term_counts(terms: F.Column) -> F.Column:
-    """A sorted array of terms as an array of (term, tf): where each run of equal terms starts, and its length."""
-    places = F.sequence(F.lit(0), F.size(terms) - 1)
-    starts = F.filter(places, lambda i: (i == 0) | (F.get(terms, i) != F.get(terms, i - 1)))
-    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(terms)))
-    counted = F.zip_with(starts, ends, lambda i, end: F.struct(F.get(terms, i).alias("term"), (end - i).cast("long").alias("tf")))
-    return F.when(F.size(terms) > 0, counted)
+    """An array of terms as an array of (term, tf): where each run of equal sorted terms starts, and its length.
+
+    The sorted array is a lambda's argument, so that it is worked out once and not for every element.
+    """
+    def counted(own: F.Column) -> F.Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(own) - 1), lambda i: (i == 0) | (F.get(own, i) != F.get(own, i - 1)))
+        ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(own)))
+        return F.zip_with(starts, ends, lambda i, end: F.struct(F.get(own, i).alias("term"), (end - i).cast("long").alias("tf")))
+
+    return F.when(F.size(terms) > 0, F.get(F.transform(F.array(F.sort_array(terms)), counted), F.lit(0)))
+
+
+def with_counts(docs: DataFrame) -> DataFrame:
+    """The documents with ``counts``, an array of (term, tf), in place of ``terms``."""
+    return docs.select(*[c for c in docs.columns if c != "terms"], term_counts(F.col("terms")).alias("counts"))
+
+
+def weighted_counts(counted: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The postings of documents whose terms are already counted."""
+    per_doc = counted.select("doc_key", "tmdbId", "counts").repartition("doc_key")
+    return _unit_weights(per_doc.select("doc_key", "tmdbId", F.inline("counts")), vocab, "doc_key")
 
 
 def postings(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """doc_key, tmdbId, term, tf, weight for every term occurring in a document.
 
-    Terms are counted within each document's row, so only counted terms are shuffled.
+    Documents are partitioned by doc_key once; counting terms and normalising
+    per document then reuse that partitioning.
     """
-    counted = docs.select("doc_key", "tmdbId", F.array_sort("terms").alias("_sorted"))
-    tf = counted.select("doc_key", "tmdbId", F.inline(term_counts(F.col("_sorted"))))
+    per_doc = docs.select("doc_key", "tmdbId", "terms").repartition("doc_key")
+    tf = (per_doc.select("doc_key", "tmdbId", F.explode("terms").alias("term"))
+          .groupBy("doc_key", "tmdbId", "term").agg(F.count(F.lit(1)).alias("tf")))
     return _unit_weights(tf, vocab, "doc_key")
 
 

@@ -24,7 +24,7 @@ from cinespark.plans.inputs import Inputs, reliable_checkpoint
 from cinespark.session import source_tag, table_path
 from cinespark.sources import export_csv as X
 from cinespark.sources.raw import read_table
-from cinespark.sources.sinks import commit_next, read_current, register, row_count_report, store, write_parquet
+from cinespark.sources.sinks import commit_next, publish, read_current, register, row_count_report, store, write_parquet
 
 # Parameters of the parameterised lookups when run as whole-table jobs.
 DEFAULT_ACTOR = "Sawen Nyden"
@@ -150,9 +150,9 @@ def clean_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and store the catalog table the catalog recommender searches; it is
+    """Build and publish the catalog table the catalog recommender searches; it is
     also registered as the session table ``catalog``."""
-    return register(store(spark, Inputs(spark, base_dir).catalog, "catalog"), "catalog")
+    return register(publish(spark, Inputs(spark, base_dir).catalog, table_path(spark, "catalog")), "catalog")
 
 
 def list_movies(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:

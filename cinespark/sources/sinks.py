@@ -56,6 +56,51 @@ def row_count_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out
 
 
+# --- published tables ---------------------------------------------------------------------
+# A published table has two folders that take turns, and a file that names the current one.
+# A new version is written whole into the other folder before that file is switched, so
+# readers never see a part of it and a failed write changes nothing for them.
+
+PUBLISHED_FOLDERS = ("version-a", "version-b")
+
+
+def published_path(spark: SparkSession, path: str) -> str | None:
+    """The folder of the current version, or None before the first one."""
+    fs, p, jvm = _fs(spark, f"{path}/_current")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return f"{path}/{jvm.org.apache.commons.io.IOUtils.toString(stream, 'UTF-8')}"
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the published table at ``path`` and return a read of the new version.
+
+    Whoever opened the table before keeps reading the version they opened until the next but one is
+    written. There are never more than two, so storage doesn't grow.
+    """
+    current = published_path(spark, path)
+    name = next(f for f in PUBLISHED_FOLDERS if f"{path}/{f}" != current)
+    written = spark.read.parquet(write_parquet(df, f"{path}/{name}"))
+    fs, draft, jvm = _fs(spark, f"{path}/_current.next")
+    stream = fs.create(draft, True)
+    stream.write(bytearray(name.encode()))
+    stream.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        draft, jvm.org.apache.hadoop.fs.Path(f"{path}/_current"), options)
+    return written
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table. It stays that version however late it is read."""
+    return spark.read.parquet(published_path(spark, path))
+
+
 # --- keyed tables with committed versions ------------------------------------------------
 # A keyed table lives in <path>/version=<n>/. A merge writes the next version
 # in full and only then becomes visible (Spark writes _SUCCESS on job commit),
