@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinespark.functions.dates import date_parts, utc_date
 from cinespark.functions.ids import parse_id
 from cinespark.functions.literals import names_of_list, name_of_dict
+from cinespark.functions.rare_literals import plain_literals
 
 
 def movie_rating_sums(ratings: DataFrame) -> DataFrame:
@@ -24,15 +25,15 @@ def movie_rating_sums(ratings: DataFrame) -> DataFrame:
 
 def movie_genres(movies_metadata: DataFrame) -> DataFrame:
     """Distinct (tmdbId, genre) over metadata rows with a usable id."""
-    return (movies_metadata.select(parse_id(F.col("id")).alias("tmdbId"),
-                                   F.explode(names_of_list("genres")).alias("genre"))
+    cells = plain_literals(movies_metadata.select("id", "genres"), "genres")
+    return (cells.select(parse_id(F.col("id")).alias("tmdbId"), F.explode(names_of_list("genres")).alias("genre"))
             .where(F.col("tmdbId").isNotNull()).distinct())
 
 
 def movie_collections(movies_metadata: DataFrame) -> DataFrame:
     """Distinct (tmdbId, collection) over metadata rows with a usable id, NaN excluded."""
-    return (movies_metadata.select(parse_id(F.col("id")).alias("tmdbId"),
-                                   name_of_dict("belongs_to_collection").alias("collection"))
+    cells = plain_literals(movies_metadata.select("id", "belongs_to_collection"), "belongs_to_collection")
+    return (cells.select(parse_id(F.col("id")).alias("tmdbId"), name_of_dict("belongs_to_collection").alias("collection"))
             .where(F.col("tmdbId").isNotNull() & (F.col("collection") != "NaN")).distinct())
 
 

@@ -96,21 +96,22 @@ def feature_base(metadata: DataFrame, cast: DataFrame, crew: DataFrame, keywords
 
 
 def stat_pairs(typed_links: DataFrame, stats: DataFrame) -> DataFrame:
-    """Per tmdbId, the set of (average_rating, rating_count) pairs of the movieIds linking to it."""
+    """Per tmdbId, the distinct (average_rating, rating_count) of the movieIds linking to it."""
     return (typed_links.where(F.col("tmdbId").isNotNull()).select("movieId", "tmdbId")
             .join(stats.select("movieId", "average_rating", "rating_count"), "movieId")
-            .groupBy("tmdbId")
-            .agg(F.collect_set(F.struct("average_rating", "rating_count")).alias("_stats")))
+            .select("tmdbId", "average_rating", "rating_count").repartition("tmdbId").distinct())
 
 
 def attach_stats(base: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per statistics pair of the row's tmdbId; NULL statistics when there is none."""
-    exploded = base.join(pairs, "tmdbId", "left").select("*", F.explode_outer("_stats").alias("_s"))
-    return exploded.select(
-        *[F.col(c) for c in FEATURE_METADATA_COLUMNS + LIST_COLUMNS],
-        F.col("_s.average_rating").alias("average_rating"),
-        F.col("_s.rating_count").alias("rating_count"),
-    )
+    return base.join(pairs, "tmdbId", "left").select(*FEATURE_COLUMNS)
+
+
+def without_credits(metadata: DataFrame) -> DataFrame:
+    """Feature rows of metadata without a tmdbId, which no credits and no ratings can belong to."""
+    empty = {c: F.lit(None).cast("array<int>" if c == "gender" else "array<string>") for c in LIST_COLUMNS}
+    return metadata.where(F.col("tmdbId").isNull()).select(*FEATURE_METADATA_COLUMNS).distinct().withColumns(
+        empty | {"average_rating": F.lit(None).cast("double"), "rating_count": F.lit(None).cast("long")}).select(*FEATURE_COLUMNS)
 
 
 def build_features(metadata: DataFrame, cast: DataFrame, crew: DataFrame, keywords: DataFrame,
@@ -123,8 +124,11 @@ def build_features(metadata: DataFrame, cast: DataFrame, crew: DataFrame, keywor
     rows equal after projection or from equal statistics pairs, so both are
     made distinct before the joins instead of de-duplicating the wide result.
     All joins are keyed on tmdbId, so the list aggregates' partitioning is reused.
+    Rows without an id join with nothing. They stay out of the joins, which would
+    bring all of them to one task.
     """
-    return attach_stats(feature_base(metadata, cast, crew, keywords), stat_pairs(typed_links, stats))
+    known = metadata.where(F.col("tmdbId").isNotNull())
+    return attach_stats(feature_base(known, cast, crew, keywords), stat_pairs(typed_links, stats)).unionByName(without_credits(metadata))
 
 
 def render_list(c: str) -> F.Column:

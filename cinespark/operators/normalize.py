@@ -2,8 +2,8 @@
 
 Each function maps one raw DataFrame to one normalised DataFrame with a single
 projection (plus an explode for the credit tables). Every expression is a
-Spark built-in evaluated in the JVM (regex rewrites, ``from_json``); no row
-crosses to Python.
+Spark built-in evaluated in the JVM (regex rewrites, ``from_json``). Only rows
+with cells in rarely used notation go to Python, if there are any.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cinespark.functions.dates import date_parts, utc_date
 from cinespark.functions.ids import parse_id
 from cinespark.functions.literals import decode_list, name_of_dict, names_of_list
+from cinespark.functions.rare_literals import plain_literals
 
 I, L, S = T.IntegerType(), T.LongType(), T.StringType()
 
@@ -40,8 +41,8 @@ def _explode_elements(decoded: DataFrame) -> DataFrame:
 
 def normalize_cast(credits: DataFrame) -> DataFrame:
     """One row per element of each decodable cast list."""
-    d = credits.select(F.col("id").alias("tmdbId"),
-                       decode_list("cast", CAST_ELEMENT).alias("e"))
+    d = plain_literals(credits.select("id", "cast"), "cast").select(
+        F.col("id").alias("tmdbId"), decode_list("cast", CAST_ELEMENT).alias("e"))
     return _explode_elements(d).select(
         "tmdbId",
         F.col("e.cast_id").alias("cast_id"),
@@ -55,8 +56,8 @@ def normalize_cast(credits: DataFrame) -> DataFrame:
 
 def normalize_crew(credits: DataFrame) -> DataFrame:
     """One row per element of each decodable crew list."""
-    d = credits.select(F.col("id").alias("tmdbId"),
-                       decode_list("crew", CREW_ELEMENT).alias("e"))
+    d = plain_literals(credits.select("id", "crew"), "crew").select(
+        F.col("id").alias("tmdbId"), decode_list("crew", CREW_ELEMENT).alias("e"))
     return _explode_elements(d).select(
         "tmdbId",
         F.col("e.id").alias("crew_id"),
@@ -68,8 +69,8 @@ def normalize_crew(credits: DataFrame) -> DataFrame:
 
 def normalize_keywords(movie_keywords: DataFrame) -> DataFrame:
     """One row per element of each decodable keyword list; repeats within a cell kept."""
-    d = movie_keywords.select(F.col("id").alias("tmdbId"),
-                              decode_list("keywords", KEYWORD_ELEMENT).alias("e"))
+    d = plain_literals(movie_keywords.select("id", "keywords"), "keywords").select(
+        F.col("id").alias("tmdbId"), decode_list("keywords", KEYWORD_ELEMENT).alias("e"))
     return _explode_elements(d).select(
         "tmdbId",
         F.col("e.id").alias("keyword_id"),
@@ -96,7 +97,7 @@ def normalize_metadata(movies_metadata: DataFrame, keep: list[str] | None = None
     }
     for c in NAME_LIST_COLUMNS:
         replaced[c] = F.array_join(names_of_list(c), ", ")
-    return movies_metadata.select(
+    return plain_literals(movies_metadata, "belongs_to_collection", *NAME_LIST_COLUMNS).select(
         *(keep or []), *[(replaced[c] if c in replaced else F.col(c)).alias(c) for c in NORMALIZED_METADATA_COLUMNS]
     )
 
@@ -125,10 +126,9 @@ def credits_decode_failures(credits: DataFrame, movie_keywords: DataFrame) -> Da
     probe = T.StringType()
 
     def failures(df: DataFrame, source: str, field: str) -> DataFrame:
-        ok = decode_list(F.col(field), probe).isNotNull()
-        return df.where(~ok).select(
-            F.lit(source).alias("source"), F.col("id").alias("tmdbId"),
-            F.lit(field).alias("field"), F.col(field).alias("cell"))
+        cells = plain_literals(df.select("id", F.col(field).alias("cell"), F.col(field).alias("_plain")), "_plain")
+        return cells.where(decode_list(F.col("_plain"), probe).isNull()).select(
+            F.lit(source).alias("source"), F.col("id").alias("tmdbId"), F.lit(field).alias("field"), "cell")
 
     return (failures(credits, "credits", "cast")
             .unionByName(failures(credits, "credits", "crew"))

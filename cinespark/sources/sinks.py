@@ -14,9 +14,11 @@ from cinespark.session import table_path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Written in folders by ``partition_by``, a table is dealt by it first: a folder gets few files, not
+    one from each task, and one with very many rows is still written by several tasks."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 

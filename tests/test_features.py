@@ -3,10 +3,15 @@
 import collections
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cinespark.operators import analytics as A
 from cinespark.operators import features as FE
+from cinespark.operators import normalize as N
 from cinespark.plans.inputs import Inputs
+from cinespark.sources.raw import RAW_SCHEMAS
+from cinespark.sources.sinks import write_parquet
 from helpers import assert_same_rows
 
 NULL_FIRST = lambda v: (v is not None, v)
@@ -131,3 +136,26 @@ def test_genre_yearly_trend_matches_python(inp):
     want = [(g, y, len(v), sum(v) / len(v)) for (g, y), v in acc.items()]
     got = A.genre_yearly_trend(inp.raw.movies_metadata, inp.typed_links, inp.ratings_both).collect()
     assert_same_rows(got, want)
+
+
+def test_rows_without_an_id_are_spread_over_tasks(spark):
+    """Made-up metadata of which nearly all rows lack an id."""
+    columns = [F.lit(None).cast(StringType()).alias(c) if c in N.NAME_LIST_COLUMNS or c == "belongs_to_collection" else F.concat(
+        F.lit("x"), F.col("id") % 500).alias(c) for c in [*RAW_SCHEMAS["movies_metadata"].fieldNames()] if c != "id"]
+    films = spark.range(1000).select(F.when(F.col("id") == 7, "7").alias("id"), *columns)
+    kinds = {f.name: f.dataType for f in RAW_SCHEMAS["movies_metadata"]}
+    metadata = N.normalize_metadata(films.select(*[F.col(c).try_cast(kinds[c]).alias(c) for c in films.columns]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = FE.without_credits(metadata).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(r["count"] for r in tasks) == 500 and max(r["count"] for r in tasks) < 200
+
+
+def test_years_are_written_in_few_files(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("id", "if(id % 10 = 0, 1996 + id % 7, 2020) AS year")
+    path = write_parquet(rows, str(tmp_path / "ratings"), ["year"])
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "ratings").glob("year=*")}
+    assert len(files) == 8 and max(files.values()) <= 2
+    assert spark.read.parquet(path).count() == 40_000
