@@ -14,30 +14,27 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ship this module's functions to Python workers by value, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each sign may also stand inside a string. Such a cell is rewritten to the same values.
-_STRING = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-# What can't follow the start of a cell, a bracket, a comma or a colon in the usual notation.
-_RARE_VALUE = "|".join([
-    r"""[bBrRuU]{1,2}['"]""",  # u'a'
+# A quoted string, also one that is cut off. The signs are looked for in what is left without the strings'
+# text, each of which is replaced by one quote.
+_STRING = r"""(?s)'(?:[^'\\]++|\\.)*+(?:'|$)|"(?:[^"\\]++|\\.)*+(?:"|$)"""
+_RARE_ESCAPES = r"\\[0-7avN\r\n]"  # octal, \a, \v and \N{...} escapes, and continued lines
+_RARE_SIGNS = "|".join([
+    r"'\s*+[bBrRuU]{0,2}'|[bBrRuU]'",  # 'a' 'b', triple quotes and u'a'
     r"\(",  # tuples
-    r"\+|-\s*[-+.]|-?(?:0[xXoObB0_]|\.[0-9]|[0-9]++(?:[_jJ]|\.(?![0-9])))",  # +5, .5, 5., 0x1f, 1_000
-    r"(?:-?[0-9.]++|None|True|False)\s*+:",  # keys that are not strings
+    r"(?<![eE])\+|-\s*+[-+.]|[0-9][_xXoObBjJ]|[0-9]\.(?![0-9])|(?<![0-9])\.|(?<![0-9.eE+\-])0[0-9]",  # +5, --5, 0x1f, 1_000, 5., .5, 00
+    r"(?:[0-9.]|None|True|False)\s*+:",  # keys that are not strings
+    r"\{\s*+(?:'|[0-9.]++)\s*+[,}]",  # sets
 ])
-# All signs start with one of few characters, which is looked at first.
-RARE_SIGNS = r"""(?s)^\s*+(?:""" + _RARE_VALUE + r""")|(?=[\\'"\[{(,:])(?:""" + "|".join([
-    r"\\[0-7avN\r\n]",  # octal, \a, \v and \N{...} escapes, and continued lines
-    r"""['"]\s++[bBrRuU]{0,2}['"]""",  # 'a' 'b'
-    r"""['"]{2}(?<=[^\s,:\[{(\\]['"]{2})[^\s,:\]})]""",  # 'a''b'
-    "'{3}|\"{3}",
-    rf"[\[{{(,:]\s*+(?:{_RARE_VALUE})",
-    rf"\{{\s*+(?:{_STRING}|[0-9]++)\s*+[,}}]",  # sets
-]) + ")"
+
+
+def has_rare_notation(cell: Column) -> Column:
+    return F.coalesce(cell.rlike(_RARE_ESCAPES) | F.regexp_replace(cell, _STRING, "'").rlike(_RARE_SIGNS), F.lit(False))
 
 
 def _plain(value):
@@ -67,7 +64,7 @@ def plain_literals(df: DataFrame, *columns: str) -> DataFrame:
     """
     rare = F.lit(False)
     for c in columns:
-        rare = rare | F.coalesce(F.col(c).rlike(RARE_SIGNS), F.lit(False))
+        rare = rare | has_rare_notation(F.col(c))
     if df.select(*columns).where(rare).isEmpty():
         return df
     places = [df.columns.index(c) for c in columns]

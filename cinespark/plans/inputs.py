@@ -11,6 +11,7 @@ unless cached), and lets later reads prune columns.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +71,10 @@ class Inputs:
 
     @property
     def features(self) -> DataFrame:
-        return FE.build_features(self.metadata, self.cast, self.crew, self.keywords,
-                                 self.typed_links, self.stats)
+        # Each of these first looks through its nested cells for rare notation; side by side that takes as long as the slowest.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            tables = pool.map(lambda name: getattr(self, name), ["metadata", "cast", "crew", "keywords"])
+            return FE.build_features(*tables, self.typed_links, self.stats)
 
     @property
     def catalog(self) -> DataFrame:
