@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinespark.llm.rows import add_text_columns, keep_texts
+from cinespark.llm.rows import add_text_columns, keep_texts, named
 
 WINDOW_WORDS = 10
+#: Shorter items, such as one-word answers, stand in many documents that leak nothing.
+LEAK_WORDS = 5
 AUTOMATON_BYTES = 64 << 20
 
 #: For each byte of UTF-8 text: A-Z lower-cased, other ASCII that is no letter or digit a blank.
@@ -90,14 +92,16 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def _load_items(benchmark: DataFrame, item_id: str, text: str, window_words: int):
-    """Item ids as text, and their windows in groups of bounded size.
+def _load_items(benchmark: DataFrame, item_id: str, text: str, window_words: int, least_words: int = 1):
+    """Item ids as text, and the windows of items of ``least_words`` or more, in groups of bounded size.
 
-    The benchmark is a set of test questions: it does not grow with the corpus.
+    All items pass through the driver, which must be able to hold their windows.
     """
-    ids: dict[str, int] = {}
+    ids: dict[str | None, int] = {}
     owners: dict[bytes, set[int]] = defaultdict(set)
-    for row in benchmark.select(F.col(item_id).cast("string"), text).where(F.col(item_id).isNotNull()).toLocalIterator():
+    for row in benchmark.select(named(item_id).cast("string"), named(text)).toLocalIterator():
+        if len(_folded(row[1]).split()) < least_words:
+            continue
         number = ids.setdefault(row[0], len(ids))
         for window in item_windows(row[1], window_words):
             owners[window].add(number)
@@ -118,8 +122,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     (ids, as sorted text, of the items found) and ``spans`` (start and end, in characters of
     the original text, of each longest run of hit words).
 
-    A null or empty text has no words. Items without an id or without words are
-    never found. Repeated items count once. An empty benchmark hits nothing.
+    A null or empty text has no words. Items without words are never found; those
+    without an id count as hits, but aren't named. Repeated items count once. An empty benchmark hits nothing.
     """
     spark = docs.sparkSession
     ids, groups = _load_items(benchmark, item_id, item_text, window_words)
@@ -140,7 +144,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
                 runs = _merged((a, b) for a, b, _ in found)
                 counts.append(n)
                 hit.append(sum(b - a for a, b in runs))
-                items.append(sorted({names[i] for _, _, i in found}))
+                items.append(sorted({names[i] for _, _, i in found} - {None}))
                 spans.append(_original_spans(t, runs) if runs else [])
             return [counts, hit, items, spans]
         return values
@@ -163,15 +167,11 @@ def _original_spans(text: str, runs: list[list[int]]) -> list[dict[str, int]]:
     return out
 
 
-def items_digest(items: F.Column) -> F.Column:
-    """SHA-256 of the comma-joined item ids."""
-    return F.sha2(F.array_join(items, ","), 256)
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
-                      text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a window of a benchmark item."""
-    shared = docs.sparkSession.sparkContext.broadcast(_load_items(benchmark, item_id, item_text, window_words)[1])
+                      text: str = "text", item_id: str = "item_id", item_text: str = "text",
+                      least_words: int = LEAK_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a window of a benchmark item of ``least_words`` words or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(_load_items(benchmark, item_id, item_text, window_words, least_words)[1])
 
     def make():
         scanner = _Scanner(shared.value)

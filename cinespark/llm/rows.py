@@ -14,6 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 ROWS_AT_ONCE = 512
 
 
+def named(column: str) -> F.Column:
+    """The column of exactly this name, which may hold dots or backquotes."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def add_text_columns(df: DataFrame, make: Callable[[], Callable[[Iterable[str | None]], list[list]]],
                      fields: list[T.StructField], text: str = "text",
                      keep: list[str] | None = None) -> DataFrame:
@@ -25,8 +30,9 @@ def add_text_columns(df: DataFrame, make: Callable[[], Callable[[Iterable[str |
     """
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
-    needed = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("__text"))
-    schema = T.StructType([df.schema[c] for c in kept] + fields)
+    # Columns go by number on the way, since mapInArrow takes a dot in a name for a nested field.
+    needed = df.select(*[named(c).alias(f"__{k}") for k, c in enumerate(kept)], named(text).alias("__text"))
+    schema = T.StructType(needed.schema.fields[:-1] + fields)
     arrow_types = [f.type for f in to_arrow_schema(T.StructType(fields))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +44,7 @@ def add_text_columns(df: DataFrame, make: Callable[[], Callable[[Iterable[str |
                 made = [pa.array(v, t) for v, t in zip(values_of(texts), arrow_types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.names)
 
-    return needed.mapInArrow(run, schema)
+    return needed.mapInArrow(run, schema).toDF(*kept, *[f.name for f in fields])
 
 
 def keep_texts(df: DataFrame, make: Callable[[], Callable[[Iterable[str | None]], list[bool]]], text: str = "text") -> DataFrame:
@@ -53,4 +59,5 @@ def keep_texts(df: DataFrame, make: Callable[[], Callable[[Iterable[str | None]]
                 part = batch.slice(start, ROWS_AT_ONCE)
                 yield part.filter(pa.array(passes(part.column(at).to_pylist()), pa.bool_()))
 
-    return df.mapInArrow(run, df.schema)
+    numbered = df.toDF(*[f"__{k}" for k in range(len(df.columns))])
+    return numbered.mapInArrow(run, numbered.schema).toDF(*df.columns)

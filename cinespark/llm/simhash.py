@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinespark.llm.components import connected_components
-from cinespark.llm.rows import add_text_columns
+from cinespark.llm.rows import add_text_columns, named
 from cinespark.plans.inputs import reliable_checkpoint
 
 SEED = 42
@@ -221,9 +221,9 @@ def keep_first_of_each(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_
     kept = hashed.join(keys.where(~F.col("stays")).select("__id", "__of"), same, "left_anti")
     repeated = keys.where(F.col("stays") & (F.col("rows") > 1)).select("__id", "__of")
     if repeated.isEmpty():
-        return kept.select(*docs.columns)
+        return kept.select(*map(named, docs.columns))
     # Rows that differ in other columns only are ordered by those.
-    others = F.to_json(F.struct(*[c for c in docs.columns if c != "text"]))
+    others = F.to_json(F.struct(*[named(c) for c in docs.columns if c != "text"]))
     once = (kept.join(repeated, same, "left_semi").groupBy(doc_id, "__hash")
-            .agg(F.min_by(F.struct(*docs.columns), others).alias("row")).select("row.*"))
-    return kept.join(repeated, same, "left_anti").select(*docs.columns).unionByName(once)
+            .agg(F.min_by(F.struct(*map(named, docs.columns)), others).alias("row")).select("row.*"))
+    return kept.join(repeated, same, "left_anti").select(*map(named, docs.columns)).unionByName(once)

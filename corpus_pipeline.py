@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.llm import decontaminate, language_id, mixture, simhash, site_lines
+from cinespark.llm.rows import named
 from cinespark.plans.inputs import reliable_checkpoint
 from cinespark.sources.raw import table_location
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents without a language that can be told from their text."""
+    """Drops documents without a language that can be told from their text. If no document says its
+    language, there is nothing to learn from, and all stay."""
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cuts lines that many pages of a source share; ``n_chars`` follows the text."""
     cut = site_lines.drop_boilerplate(spark, docs, count=None)
-    return cut.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c)
+    return cut.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else named(c)
                         for c in docs.columns])
 
 
@@ -33,7 +35,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents that hold passages of ``<base_dir>/benchmark.parquet``."""
+    """Drops documents that hold passages of ``<base_dir>/benchmark.parquet``. Items too short to tell a
+    leak from common words are left out."""
     return decontaminate.drop_contaminated(docs, spark.read.parquet(table_location(base_dir, "benchmark")))
 
 
