@@ -148,9 +148,10 @@ _STATEMENT = (
 
 def licence_sentences(text: F.Column) -> F.Column:
     """``marked_sentences`` with the first words of licence statements made alike."""
-    marked = marked_sentences(text)
-    stated = marked.contains("under") | marked.contains("spdx")  # spares other texts the search
-    return F.when(stated, F.regexp_replace(marked, _STATEMENT, "licensed under ")).otherwise(marked)
+    def normalised(marked: F.Column) -> F.Column:
+        stated = marked.contains("under") | marked.contains("spdx")  # spares other texts the search
+        return F.when(stated, F.regexp_replace(marked, _STATEMENT, "licensed under ")).otherwise(marked)
+    return F.transform(F.array(marked_sentences(text)), normalised)[0]  # works the marked text out once
 
 
 def marked_sentences(text: F.Column) -> F.Column:
@@ -172,11 +173,16 @@ def _known_sentences(rules: list[tuple[str, bool, bool]]) -> str:
     for goes_on in (False, True):  # whole sentences first
         for within in (False, True):
             # Longer ones first: the start of a wrapped sentence can be a known sentence too.
-            words = [re.escape(s).replace("\\ ", "[ \\n]") for s, *kind in sorted(rules, key=lambda r: (-len(r[0]), r))
-                     if kind == [within, goes_on]]
-            if words:
-                kinds.append(rf"(?<![^|\n{' ' * within}])(?:{'|'.join(words)})(?![^|\n{' ' * goes_on}])")
-    return "|".join(kinds) or "(?!)"
+            by_first: dict[str, list[str]] = {}  # one look at the first word rules out most places
+            for s, *kind in sorted(rules, key=lambda r: (-len(r[0]), r)):
+                if kind == [within, goes_on]:
+                    first, *others = re.escape(s).split("\\ ")
+                    by_first.setdefault(first, []).append("".join(f"[ \\n]{w}" for w in others))
+            if by_first:
+                words = "|".join(f"{first}(?:{'|'.join(others)})" for first, others in by_first.items())
+                kinds.append(rf"(?<![^|\n{' ' * within}])(?:{words})(?![^|\n{' ' * goes_on}])")
+    # All begin with a word, so places within words are ruled out first.
+    return rf"(?<![^|\n ])(?:{'|'.join(kinds) or '(?!)'})"
 
 
 def recognise_licences(docs: DataFrame, rules: dict[str, tuple[tuple[str, ...], ...]] | None = None,
