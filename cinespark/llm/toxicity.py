@@ -6,15 +6,18 @@ people, the name is swapped for others and for no name at all, and the squared c
 the score is added to the loss. A group that happens to be named in toxic texts thus gains no weight of
 its own, and neutral mentions aren't flagged.
 
-The model learns from a bounded sample of labelled documents. Words are chosen by how
-much their presence differs between the labels; this is counted by Spark.
+The model learns from a bounded sample of labelled documents. It weighs every word that stands
+in ``MIN_DOCS`` of them, however many those are. A ridge penalty, higher for words that are about as frequent
+under either label, keeps the weights of words that tell nothing near 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +28,12 @@ from cinespark.plans.inputs import reliable_checkpoint
 
 #: Labelled documents to learn from, for each label.
 SAMPLE_DOCS = 20_000
-#: Words that the model weighs, besides the group names.
-KEPT_WORDS = 500
 MIN_DOCS = 4
 RIDGE = 0.1
+#: Chi-square of a word and the label at which its penalty is twice the least one.
+CLEAR_EVIDENCE = 100.0
 SWAP_PENALTY = 5.0
-STEPS = 600
+STEPS = 200
 
 #: Names that are swapped for one another, by language and kind.
 IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
@@ -57,38 +60,57 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def _swaps(rows: list[list[int]], number: dict[str, int], groups: tuple[tuple[str, ...], ...]) -> np.ndarray:
+def _swaps(rows: Sequence[np.ndarray], number: dict[str, int], groups: tuple[tuple[str, ...], ...]) -> np.ndarray:
     """(word taken out, word put in) for each swap of a group name in a labelled text; 0 is no word."""
     others = {number[t]: [0, *(number[o] for o in group if o != t)] for group in groups for t in group}
-    pairs = [(w, o) for row in rows for w in row if w in others for o in others[w] if o not in row]
+    names, pairs = np.array(sorted(others)), []
+    for row in rows:
+        held = row[np.isin(row, names)].tolist()
+        pairs += [(w, o) for w in held for o in others[w] if o not in held]
     return np.array(pairs, np.int64).reshape(-1, 2)
 
 
-def train_weights(rows: list[list[int]], labels: np.ndarray, n_words: int, swaps: np.ndarray,
-                  ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY, steps: int = STEPS) -> tuple[np.ndarray, float]:
+def word_penalties(rows: Sequence[np.ndarray], labels: np.ndarray, n_words: int) -> np.ndarray:
+    """Each word's ridge penalty: the less its presence depends on the label, the higher."""
+    word = np.concatenate([np.zeros(0, np.int64), *rows])
+    times = np.bincount(word, minlength=n_words)
+    toxic = np.bincount(word, np.repeat(labels, [len(r) for r in rows]), minlength=n_words)
+    share = labels.mean() if len(labels) else 0.0
+    evidence = (toxic - times * share) ** 2 / np.maximum(times * share * (1 - share), 1e-9)
+    return RIDGE * (1 + (CLEAR_EVIDENCE / np.maximum(evidence, 0.01)) ** 2)
+
+
+def train_weights(rows: Sequence[Sequence[int]], labels: np.ndarray, n_words: int, swaps: np.ndarray,
+                  ridge: float | np.ndarray = RIDGE, swap_penalty: float = SWAP_PENALTY, steps: int = STEPS) -> tuple[np.ndarray, float]:
     """Minimises log loss + ridge + squared score changes by accelerated gradient descent.
 
     Word 0 stands for no word and keeps the weight 0.
     """
-    doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    word = np.array([w for r in rows for w in r], np.int64)
+    sizes = np.array([len(r) for r in rows], np.int64)
+    doc = np.repeat(np.arange(len(rows)), sizes)
+    word = np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)
+    by_word = np.argsort(word, kind="stable")
+    seen, first = np.unique(word[by_word], return_index=True)
+    texts = doc[by_word]
     n = max(1, len(rows))
     w, b = np.zeros(n_words), 0.0
     w_ahead, b_ahead, pace = w, b, 1.0
-    # Steps are scaled by how often a word occurs, which bounds the curvature from above.
-    widest = max([1, *map(len, rows)])
-    times = np.bincount(word, minlength=n_words)
-    swapped = np.bincount(swaps.ravel(), minlength=n_words)
-    curve = (0.25 * widest ** 0.5 * times + ridge + 2 * swap_penalty * swapped) / n + 1e-9
+    # A word's step is as long as the texts that hold it allow: this bounds the curvature from above.
+    curve = (0.25 * np.bincount(word, 1.0 + sizes[doc], minlength=n_words) + ridge
+             + 2 * swap_penalty * np.bincount(swaps.ravel(), minlength=n_words)) / n
+    b_curve = 0.25 * (1.0 + sizes).sum() / n + 1e-9
     for _ in range(steps):
         z = b_ahead + np.bincount(doc, w_ahead[word], minlength=len(rows))
         miss = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
         change = w_ahead[swaps[:, 0]] - w_ahead[swaps[:, 1]]
-        slope = (np.bincount(word, miss[doc], minlength=n_words) + ridge * w_ahead
+        slope = (ridge * w_ahead
                  + swap_penalty * (np.bincount(swaps[:, 0], change, minlength=n_words)
-                                   - np.bincount(swaps[:, 1], change, minlength=n_words))) / n
+                                   - np.bincount(swaps[:, 1], change, minlength=n_words)))
+        if len(seen):
+            slope[seen] += np.add.reduceat(miss[texts], first)
+        slope /= n
         slope[0] = 0
-        new_w, new_b = w_ahead - slope / curve / 2, b_ahead - miss.sum() / n
+        new_w, new_b = w_ahead - slope / curve, b_ahead - miss.sum() / n / b_curve
         new_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
         w_ahead = new_w + (pace - 1) / new_pace * (new_w - w)
         b_ahead = new_b + (pace - 1) / new_pace * (new_b - b)
@@ -96,6 +118,24 @@ def train_weights(rows: list[list[int]], labels: np.ndarray, n_words: int, swaps
     return w, float(b)
 
 
+def _numbered_texts(bodies: DataFrame, number: dict[str, int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The known words of each sampled text, as numbers, and its label."""
+    shared = bodies.sparkSession.sparkContext.broadcast(number)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            held = [[own[w] for w in words if w in own] for words in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.list_(pa.int32()))], ["toxic", "held"])
+
+    found = bodies.select("toxic", "words").mapInArrow(known, "toxic int, held array<int>").toArrow()
+    rows = []
+    for chunk in found["held"].chunks:
+        ends = chunk.offsets.to_numpy()
+        rows += [chunk.values[a:b].to_numpy() for a, b in zip(ends, ends[1:])]
+    return rows, found["toxic"].to_numpy().astype(float)
+
+
 def fit_toxicity_model(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
                        text: str = "text", label: str = "toxic", sample_docs: int = SAMPLE_DOCS,
                        groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
@@ -118,22 +158,11 @@ def fit_toxicity_model(spark: SparkSession, docs: DataFrame, labels: DataFrame,
         return lambda texts: [[sorted(set(words_of(t))) for t in texts]]
     bodies = reliable_checkpoint(spark, add_text_columns(bodies, make, [T.StructField("words", T.ArrayType(T.StringType()))],
                                                          keep=["toxic"]))
-    sizes = {r[0]: r[1] for r in bodies.groupBy("toxic").count().collect()}
-    share = F.col("with_toxic") / max(1, sizes.get(1, 0)) - F.col("with_clean") / max(1, sizes.get(0, 0))
-    counted = bodies.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("with_toxic"), F.sum(1 - F.col("toxic")).alias("with_clean"))
-    spread = F.sqrt(F.col("with_toxic") + F.col("with_clean")) / max(1, sum(sizes.values()))
-    best = counted.where(F.col("with_toxic") + F.col("with_clean") >= MIN_DOCS).orderBy(
-        F.desc(F.abs(share) / spread), "word").limit(KEPT_WORDS)
-    words = ["", *sorted({r["word"] for r in best.collect()} | {t for g in groups for t in g})]
+    common = bodies.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= MIN_DOCS)
+    words = ["", *sorted({r["word"] for r in common.collect()} | {t for g in groups for t in g})]
     number = {w: k for k, w in enumerate(words)}
-
-    known = F.array(*[F.lit(w) for w in words])
-    rows, truth = [], []
-    for toxic, held in bodies.select("toxic", F.array_intersect("words", known)).collect():
-        rows.append([number[w] for w in held])
-        truth.append(toxic)
-    weights, bias = train_weights(rows, np.array(truth, float), len(words), _swaps(rows, number, groups))
+    rows, truth = _numbered_texts(bodies, number)
+    weights, bias = train_weights(rows, truth, len(words), _swaps(rows, number, groups), word_penalties(rows, truth, len(words)))
     if len(n) == 2:  # the sample holds more toxic texts than the labels do
         bias += np.log(rate[0] / rate[1])
     return ToxicityModel({w: float(v) for w, v in zip(words, weights) if v}, float(bias))
