@@ -92,6 +92,7 @@ def train_weights(rows: Sequence[Sequence[int]], labels: np.ndarray, n_words: in
     by_word = np.argsort(word, kind="stable")
     seen, first = np.unique(word[by_word], return_index=True)
     texts = doc[by_word]
+    del by_word
     n = max(1, len(rows))
     w, b = np.zeros(n_words), 0.0
     w_ahead, b_ahead, pace = w, b, 1.0
