@@ -92,16 +92,20 @@ def train_weights(rows: Sequence[Sequence[int]], labels: np.ndarray, n_words: in
     by_word = np.argsort(word, kind="stable")
     seen, first = np.unique(word[by_word], return_index=True)
     texts = doc[by_word]
-    del by_word
+    filled = sizes > 0
+    starts = (np.cumsum(sizes) - sizes)[filled]
     n = max(1, len(rows))
     w, b = np.zeros(n_words), 0.0
     w_ahead, b_ahead, pace = w, b, 1.0
     # A word's step is as long as the texts that hold it allow: this bounds the curvature from above.
     curve = (0.25 * np.bincount(word, 1.0 + sizes[doc], minlength=n_words) + ridge
              + 2 * swap_penalty * np.bincount(swaps.ravel(), minlength=n_words)) / n
+    del doc, by_word  # each as large as all texts of the sample
     b_curve = 0.25 * (1.0 + sizes).sum() / n + 1e-9
     for _ in range(steps):
-        z = b_ahead + np.bincount(doc, w_ahead[word], minlength=len(rows))
+        z = np.full(len(rows), b_ahead)
+        if len(starts):
+            z[filled] += np.add.reduceat(w_ahead[word], starts)
         miss = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
         change = w_ahead[swaps[:, 0]] - w_ahead[swaps[:, 1]]
         slope = (ridge * w_ahead
