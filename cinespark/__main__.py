@@ -2,8 +2,8 @@
 
     python -m cinespark JOB BASE_DIR [--output DIR] [--save PATH] [--show N]
 
-JOB is any job of ``cinespark.plans`` (its modules ``queries``, ``recommender`` and ``streams``;
-for example run_etl, recommend_content, stream_rating_stats). Without
+JOB is any job of ``cinespark.plans`` (its modules ``queries``, ``recommender``,
+``streams`` and ``upkeep``; for example run_etl, recommend_content, stream_rating_stats). Without
 ``--save`` the first rows are printed; with it the result is written as Parquet.
 """
 
@@ -13,14 +13,14 @@ import argparse
 import inspect
 import sys
 
-from cinespark.plans import queries, recommender, streams
+from cinespark.plans import queries, recommender, streams, upkeep
 from cinespark.session import OUTPUT_DIR_KEY, local_session
 from cinespark.sources.sinks import write_parquet
 
 
 def jobs() -> dict:
     found = {}
-    for module in (queries, recommender, streams):
+    for module in (queries, recommender, streams, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             own = fn.__module__ == module.__name__ and not name.startswith("_")
             if own and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]:

@@ -57,7 +57,7 @@ def sync_metadata_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_metadata_export(spark, path, raw.metadata_export)
 
 
-def build_rating_store(spark: SparkSession, base_dir: str, path: str) -> None:
+def build_rating_store(spark: SparkSession, path: str, base_dir: str) -> None:
     """Publish the rating store of the raw exports in ``base_dir``."""
     inputs = Inputs(spark, base_dir)
     for name in RATING_TABLES:

@@ -45,8 +45,8 @@ def test_store_after_erasure_is_that_of_the_other_users(spark, data_dir, tmp_pat
         table = read_table(spark, base, name)
         (table.where(~gone) if name in upkeep.RATING_TABLES else table).write.parquet(f"{rest}/{name}.parquet")
     store, clean = (table_path(spark, f"rating_store/{run_id()}") for _ in range(2))
-    upkeep.build_rating_store(spark, base, store)
-    upkeep.build_rating_store(spark, rest, clean)
+    upkeep.build_rating_store(spark, store, base)
+    upkeep.build_rating_store(spark, clean, rest)
     ratings = read_table(spark, base, "ratings").unionByName(read_table(spark, base, "ratings_small"))
     users = ratings.where(gone).select("userId")
     report = upkeep.erase_users(spark, store, users).collect()
