@@ -1,10 +1,12 @@
 """Where jobs write, and streams over tables stored as one file or as a folder."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from cinespark.operators.tfidf import FEATURE_COLUMNS, doc_key
 from cinespark.plans import streams
-from cinespark.session import check_shared
+from cinespark.session import check_shared, table_path
 from cinespark.sources.raw import read_table
 from helpers import assert_same_rows
 
@@ -16,6 +18,12 @@ def test_local_folder_is_refused_on_a_cluster():
         check_shared("file:/data/out", "yarn")
 
 
+def test_tables_go_to_the_warehouse_of_a_cluster_on_a_shared_mount():
+    settings = {"spark.sql.warehouse.dir": "file:/mnt/warehouse"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    assert table_path(cluster, "features") == "file:/mnt/warehouse/cinespark/features"
+
+
 @pytest.mark.parametrize("job", ["stream_rating_stats", "stream_normalize_ratings", "stream_catalog_recommendations"])
 def test_streams_read_folders_of_part_files(spark, data_dir, tmp_path, job):
     base = f"{data_dir}/sf0.001"
