@@ -208,3 +208,20 @@ def test_near_neighbours_are_all_pairs_above_the_minimum(index):
             and round(sum(x * u.get(t, 0.0) for t, x in v.items()), 6) >= MIN_SCORE}
     got = [(r.doc_key, r.similar_doc) for r in approx_similar_documents(index.postings, block_docs=60).collect()]
     assert len(got) == len(want) > 1000 and set(got) == want
+
+
+def test_similar_documents_are_found_without_copies_of_the_postings(spark, index, monkeypatch):
+    want = similar_documents(index.postings, index.n_documents, 5).collect()
+    # As with a large corpus: no table is small enough to broadcast, and a task reads a few blocks at a time.
+    monkeypatch.setattr("cinespark.operators.similarity.BLOCKS_AT_ONCE", 2)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = similar_documents(index.postings, index.n_documents, 5, block_docs=40)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "CartesianProduct" in plan and "Generate" not in plan
+    score = lambda rows: sorted((r.doc_key, r.rank, round(r.score, 6)) for r in rows)
+    assert score(got) == score(want)
