@@ -225,3 +225,20 @@ def test_similar_documents_are_found_without_copies_of_the_postings(spark, index
     assert "CartesianProduct" in plan and "Generate" not in plan
     score = lambda rows: sorted((r.doc_key, r.rank, round(r.score, 6)) for r in rows)
     assert score(got) == score(want)
+
+
+def test_content_scores_are_handed_on_without_grouping_the_pairs(spark, index, monkeypatch):
+    vectors, score = index.request_vectors(), lambda rows: sorted((r.query_id, r.tmdbId or -1, r.original_title, round(r.score, 9)) for r in rows)
+    found = TF.scores(vectors, index.postings).join(index.documents, "doc_key")
+    want = found.select("query_id", "tmdbId", "original_title", "score").collect()
+    monkeypatch.setattr("cinespark.operators.similarity.BLOCK_REQUESTS", 7)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many requests
+    try:
+        pairs = TF.content_scores(vectors, index.postings, index.documents)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        got = pairs.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    assert score(got) == score(want)
