@@ -194,13 +194,15 @@ def popular_movies_by_year(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def user_genre_preferences(movies_metadata: DataFrame, typed_links: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per (userId, genre): ratings the user gave movies of the genre, each once per genre."""
+    """Per (userId, genre): ratings the user gave movies of the genre, each once per genre.
+
+    Ratings aren't reduced per movie first: a user seldom rates one twice, so that would only hold them all.
+    """
     links = typed_links.where(F.col("tmdbId").isNotNull()).select("movieId", "tmdbId").distinct()
     movie_to_genre = movie_genres(movies_metadata).join(links, "tmdbId").select("movieId", "genre").distinct()
-    per_user_movie = (ratings.where(F.col("rating").isNotNull()).groupBy("userId", "movieId")
-                      .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-    return (per_user_movie.join(movie_to_genre, "movieId").groupBy("userId", "genre")
-            .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating")))
+    given = ratings.where(F.col("rating").isNotNull()).select("userId", "movieId", "rating")
+    return (given.join(movie_to_genre, "movieId").groupBy("userId", "genre")
+            .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
 
 
 def genre_yearly_trend(movies_metadata: DataFrame, typed_links: DataFrame, ratings: DataFrame) -> DataFrame:
