@@ -10,7 +10,7 @@ import pytest
 from cinespark.functions.text import ENGLISH_STOP_WORDS
 from cinespark.operators import tfidf as TF
 from cinespark.operators.features import features_export
-from cinespark.operators.similarity import MIN_SCORE, approx_similar_documents, similar_documents
+from cinespark.operators.similarity import MIN_SCORE, approx_similar_documents, near_neighbours, similar_documents
 from cinespark.plans.inputs import Inputs
 
 WORD = re.compile(r"(?u)\b\w\w+\b")
@@ -210,6 +210,22 @@ def test_near_neighbours_are_all_pairs_above_the_minimum(index):
     assert len(got) == len(want) > 1000 and set(got) == want
 
 
+def test_near_neighbours_are_counted_without_a_row_for_each_pair(index, monkeypatch):
+    pairs = collections.defaultdict(list)
+    for r in approx_similar_documents(index.postings).collect():
+        pairs[r.doc_key].append(round(r.score, 6))
+    monkeypatch.setattr("cinespark.operators.similarity.BLOCKS_AT_ONCE", 2)
+    docs = {r.doc_key: r for r in index.documents.collect()}
+    smallest = {}
+    for d in docs.values():
+        smallest[d.document] = min((i for i in (smallest.get(d.document), d.tmdbId) if i is not None), default=None)
+    got = near_neighbours(index.documents, index.postings, block_docs=60).collect()
+    assert len(got) == len(docs)
+    for r in got:
+        assert r.links == len(pairs[r.doc_key]) and r.class_id == smallest[docs[r.doc_key].document]
+        assert [round(n.score, 6) for n in r.neighbours] == sorted(pairs[r.doc_key], reverse=True)[:5]
+
+
 def test_similar_documents_are_found_without_copies_of_the_postings(spark, index, monkeypatch):
     want = similar_documents(index.postings, index.n_documents, 5).collect()
     # As with a large corpus: no table is small enough to broadcast, and a task reads a few blocks at a time.
