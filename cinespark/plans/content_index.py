@@ -94,8 +94,7 @@ def answer_requests(spark: SparkSession, index: str, requests: DataFrame, k: int
     """The k movies most like each request's text, from the stored index alone."""
     docs, vocab = reliable_checkpoint(spark, live_documents(spark, index)), vocabulary(spark, index)
     blocked = reliable_checkpoint(spark, CS.blocked_postings(docs, vocab))
-    return CS.recommend_content(spark, requests, docs, TF.vectorize_requests(requests, vocab, stop_words), blocked,
-                                CS.block_bounds(blocked), k)
+    return CS.recommend_to_all(requests, docs, TF.vectorize_requests(requests, vocab, stop_words), blocked, k)
 
 
 def compact(spark: SparkSession, index: str) -> None:
